@@ -109,7 +109,11 @@ def decode_payload(data: Column | str, schema_name: str) -> Column:
     """Parse the payload text with the named schema, after deleting every '<' and '>'.
 
     JSON is read with Spark's default options: single quotes are accepted, a
-    mistyped member is NULL on its own, numbers and booleans read into a string
-    keep their JSON text, and text that is not one JSON object gives NULL fields.
+    mistyped member is NULL on its own, and numbers and booleans read into a
+    string keep their JSON text. Text that is not one JSON object (bad syntax,
+    Python ``True``/``None``, cut short) gives NULL: ``json_object_keys`` tokenises
+    the whole text first, so a document cut inside a nested object does not
+    leave the fields parsed before the cut.
     """
-    return F.from_json(F.translate(_col(data), "<>", ""), payload_schema(schema_name))
+    text = F.translate(_col(data), "<>", "")
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, payload_schema(schema_name)))

@@ -23,9 +23,9 @@ def json_object(**fields: Column) -> Column:
 
 
 def utf8_text(raw: Column | str) -> Column:
-    """Bytes as UTF-8 text, NULL staying NULL."""
+    """Bytes as UTF-8 text; NULL stays NULL and bytes that are not valid UTF-8 give NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return raw.cast("string")
+    return F.try_validate_utf8(raw.cast("string"))
 
 
 def decode_value(text: Column | str) -> Column:
@@ -38,7 +38,7 @@ def decode_value(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     obj = F.from_json(text, RECORD_VALUE)
     trimmed = F.ltrim(text)
-    is_object = trimmed.startswith("{")
+    is_object = F.json_object_keys(text).isNotNull()
     # A bare JSON string is read by wrapping it into a one-element array.
     bare = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
     is_string = trimmed.startswith('"')

@@ -290,6 +290,9 @@ def start_search_carry_job(lines: DataFrame, sink: str, checkpoint: str, trigger
 # ---- topic consumer ------------------------------------------------------------
 
 
+MARKER_SCHEMA = "topic string, partition int, _stop long, batch_id long"
+
+
 def start_topic_consumer(
     topic_records: DataFrame,
     topic: str,
@@ -311,7 +314,7 @@ def start_topic_consumer(
         mine = batch.where(F.col("topic") == F.lit(topic))
         found = records.first_markers(mine)
         write_batch(found, markers, batch_id)
-        seen = spark.read.parquet(markers).where(F.col("batch_id") <= batch_id)
+        seen = spark.read.schema(MARKER_SCHEMA).parquet(markers).where(F.col("batch_id") <= batch_id)
         stops = seen.groupBy("topic", "partition").agg(F.min("_stop").alias("_stop"))
         kept = records.before_markers(mine, stops)
         write_batch(records.decode_records(kept), sink, batch_id)
