@@ -29,6 +29,9 @@ from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS, Measured, join_smal
 # Rows of one group handled by one window task before the group is sliced.
 DEFAULT_ROWS_PER_SLICE = 2_000_000
 
+# Slice of rows whose lead key is NULL: sorts before every other slice, as NULL sorts first.
+_NULL_SLICE = -(2**62)
+
 _TMP = ("_n", "_lo", "_width", "_slice", "_prev", "_rn", "_last")
 
 
@@ -90,7 +93,7 @@ def previous_in_order(
     lead_col = F.col(lead)
     slice_no = (
         F.when(F.col("_width").isNull(), F.lit(0))
-        .when(lead_col.isNull(), F.lit(-1))
+        .when(lead_col.isNull(), F.lit(_NULL_SLICE))
         .otherwise(F.floor((lead_col - F.col("_lo")) / F.col("_width")))
     )
     sliced = joined.withColumn("_slice", slice_no.cast("long"))

@@ -19,8 +19,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """One Parquet table ``<root>/<name>.parquet``, spread over at least one task per core."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than there are cores.
+
+    A large table comes in many splits and is left alone (no extra shuffle); a
+    table stored as one row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
