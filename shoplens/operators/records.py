@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.records import decode_value, json_object, utf8_text
-from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS, join_small, measured
+from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS, Measured, join_small, measured
 from shoplens.schemas import INTEREST_TOPIC, SIGNAL_SEARCH
 
 
@@ -84,19 +84,28 @@ def first_markers(records: DataFrame) -> DataFrame:
     )
 
 
-def before_markers(records: DataFrame, markers: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def measured_stops(markers: DataFrame) -> Measured:
+    """Stop offsets per (topic, partition), computed once and counted for the join."""
+    return measured(markers.select(F.col("topic").alias("_mt"), F.col("partition").alias("_mp"), "_stop"))
+
+
+def cut_at_stops(records: DataFrame, stops: Measured, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Records before their partition's stop offset; partitions without one keep everything.
 
-    The marker table has one row per topic partition, so it is broadcast (after a
+    The stop table has one row per topic partition, so it is broadcast (after a
     size check) and the record side is never shuffled.
     """
-    small = measured(markers.select(F.col("topic").alias("_mt"), F.col("partition").alias("_mp"), "_stop"))
-    cond = (records["topic"] == small.frame["_mt"]) & (records["partition"] == small.frame["_mp"])
-    joined = join_small(records, small, cond, "left", max_broadcast_rows)
+    cond = (records["topic"] == stops.frame["_mt"]) & (records["partition"] == stops.frame["_mp"])
+    joined = join_small(records, stops, cond, "left", max_broadcast_rows)
     kept = joined.where(F.col("_stop").isNull() | (F.col("offset") < F.col("_stop")))
     return kept.drop("_mt", "_mp", "_stop")
 
 
+def before_markers(records: DataFrame, markers: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Records before the first marker of their partition (see ``cut_at_stops``)."""
+    return cut_at_stops(records, measured_stops(markers), max_broadcast_rows)
+
+
 def until_end_marker(records: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each partition's records before its first end marker, key and value as text."""
     kept = before_markers(records, first_markers(records), max_broadcast_rows)

@@ -315,9 +315,11 @@ def start_topic_consumer(
         found = records.first_markers(mine)
         write_batch(found, markers, batch_id)
         seen = spark.read.schema(MARKER_SCHEMA).parquet(markers).where(F.col("batch_id") <= batch_id)
-        stops = seen.groupBy("topic", "partition").agg(F.min("_stop").alias("_stop"))
-        kept = records.before_markers(mine, stops)
-        write_batch(records.decode_records(kept), sink, batch_id)
+        stops = records.measured_stops(seen.groupBy("topic", "partition").agg(F.min("_stop").alias("_stop")))
+        try:
+            write_batch(records.decode_records(records.cut_at_stops(mine, stops)), sink, batch_id)
+        finally:
+            stops.frame.unpersist()
 
     writer = topic_records.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
