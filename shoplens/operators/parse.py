@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.logline import header_fields, header_piece_count, request_fields, response_fields
-from shoplens.schemas import HEADER_COLUMNS, REQUEST_COLUMNS, RESPONSE_COLUMNS
+from shoplens.schemas import HEADER_COLUMNS
 
 
 def _keep(df: DataFrame, drop: tuple[str, ...] = ("value",)) -> list[str]:
@@ -86,9 +86,6 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "HEADER_COLUMNS",
-    "REQUEST_COLUMNS",
-    "RESPONSE_COLUMNS",
     "access_log",
     "is_malformed",
     "log_fields",

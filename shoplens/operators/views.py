@@ -1,14 +1,15 @@
 """Item-detail views: which products did each user view successfully?
 
-All operators are narrow (filter and generate), so they never shuffle and run
-in the same stage as the scan and the parse.
+The view operators are narrow (filter and generate): they never shuffle and run
+in the same stage as the scan and the parse. Only the per-batch preview shuffles,
+by batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +40,13 @@ def detail_views(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ok = successful_lines(events)
     pairs = ok.select(*carry, "user_id", F.explode("items").alias("product_id"))
     return complete_pairs(pairs)
+
+
+def preview_per_batch(views_by_batch: DataFrame, n: int = 100) -> DataFrame:
+    """At most ``n`` rows of each ``batch_start`` (a bounded per-batch sample for inspection).
+
+    ``row_number() <= n`` plans as a window group limit, so each task keeps at most
+    ``n`` rows per batch before the shuffle.
+    """
+    w = Window.partitionBy("batch_start").orderBy("user_id", "product_id")
+    return views_by_batch.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.lit(n)).drop("_n")

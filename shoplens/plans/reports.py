@@ -8,7 +8,7 @@ every grouping key, so all micro-batches are computed by one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.batching import interval_start, utc_day
@@ -125,10 +125,7 @@ def detail_views_by_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def console_preview(spark: SparkSession, root: str) -> DataFrame:
     """Up to 100 detail views per 5-second batch, as the console preview prints them."""
-    rows = detail_views_by_batch(spark, root)
-    w = Window.partitionBy("batch_start").orderBy("user_id", "product_id")
-    ranked = rows.withColumn("_n", F.row_number().over(w))
-    return ranked.where(F.col("_n") <= F.lit(PREVIEW_ROWS)).drop("_n")
+    return views.preview_per_batch(detail_views_by_batch(spark, root), PREVIEW_ROWS)
 
 
 # ---- cart -----------------------------------------------------------------

@@ -150,21 +150,13 @@ def start_cart_replay(lines: DataFrame, sink: str, checkpoint: str, trigger: dic
 # ---- console preview ---------------------------------------------------------
 
 
-def preview_rows(views_by_batch: DataFrame, n: int) -> DataFrame:
-    """At most ``n`` rows per ``batch_start``."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("batch_start").orderBy("user_id", "product_id")
-    return views_by_batch.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
-
-
 def start_console_preview(
     lines: DataFrame, sink: str, checkpoint: str, n: int = 100, trigger: dict | None = None
 ) -> StreamingQuery:
     """Print up to ``n`` detail views of every batch interval; the printed rows are also stored."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        shown = preview_rows(detail_rows(batch), n).persist()
+        shown = views.preview_per_batch(detail_rows(batch), n).persist()
         try:
             rows = shown.count()
             print(f"-- detail views preview, micro-batch {batch_id}: {rows} rows")
