@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.batching import interval_start
 from shoplens.schemas import LINE_SCHEMA
 
 INTERVAL_DIR = "start"
@@ -68,3 +69,25 @@ def read_interval_files_stream(spark: SparkSession, path: str, files_per_trigger
         .select("value", "_metadata")
     )
     return file_lines(files)
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int, seconds: int = 5) -> DataFrame:
+    """Lines from a TCP socket as a stream of ``batch_start, seq, value``.
+
+    Each line is tagged with its arrival time, which gives its ``seconds``-long
+    batch interval and its order. A socket cannot be replayed after a failure,
+    so production jobs read a topic or a replay folder instead; this source is
+    for demonstrations and debugging.
+    """
+    raw = (
+        spark.readStream.format("socket")
+        .option("host", host)
+        .option("port", port)
+        .option("includeTimestamp", True)
+        .load()
+    )
+    return raw.select(
+        interval_start("timestamp", seconds).alias("batch_start"),
+        F.unix_micros("timestamp").alias("seq"),
+        _strip_cr(F.col("value")).alias("value"),
+    )

@@ -17,6 +17,7 @@ batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -147,6 +148,15 @@ def start_cart_replay(lines: DataFrame, sink: str, checkpoint: str, trigger: dic
     return start_batch_job(lines, cart_rows, sink, checkpoint, trigger, "cart_replay")
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop ``query`` when the block ends, also on error (``with running(start_cart_job(...)) as q:``)."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 # ---- console preview ---------------------------------------------------------
 
 
