@@ -1,0 +1,51 @@
+"""Per-user state for search gaps that reach back across micro-batches.
+
+``carry_gaps`` is the group function of ``applyInPandasWithState``: it receives
+one user's rows of a micro-batch (possibly several batch intervals) and the
+user's last access time from earlier batches, and returns the rows ranked 1 or
+2 within each interval. It imports nothing from this package, so it can be
+shipped to the executors by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+CARRY_OUTPUT = "batch_start timestamp, user_id string, items array<string>, browsing_time long"
+CARRY_STATE = "last_time long"
+
+
+def carry_gaps(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One user's rows of a micro-batch: gaps reaching back to the user's last search."""
+    anonymous, uid = key
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["batch_start", "access_time", "seq"], na_position="first", kind="mergesort")
+    times = pdf["access_time"].astype("Float64")
+    prev = times.shift(1)
+    if len(prev):
+        prev.iloc[0] = state.get[0] if state.exists and state.get[0] is not None else pd.NA
+    gap = times - prev
+    pdf = pdf.assign(browsing_time=gap)
+    known = pdf["browsing_time"].notna()
+    rank = pdf.groupby("batch_start")["browsing_time"].rank(method="min", ascending=False)
+    measured_count = known.groupby(pdf["batch_start"]).transform("sum")
+    rank = rank.where(known, measured_count + 1)
+    top = pdf[rank <= 2]
+    last = times.iloc[-1]
+    state.update((None if pd.isna(last) else int(last),))
+    if top.empty:
+        return
+    out = pd.DataFrame(
+        {
+            "batch_start": top["batch_start"],
+            "user_id": None if anonymous else uid,
+            "items": top["items"],
+            "browsing_time": top["browsing_time"].astype("Int64"),
+        }
+    )
+    yield out

@@ -19,11 +19,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
@@ -33,6 +33,7 @@ from shoplens.operators.feed import interest_feed
 from shoplens.operators.parse import access_log, is_malformed
 from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
+from shoplens.streaming import carry
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 BatchTransform = Callable[[DataFrame], DataFrame]
@@ -222,43 +223,6 @@ def start_access_log_job(
 
 # ---- search gaps carried across batches --------------------------------------
 
-CARRY_OUTPUT = "batch_start timestamp, user_id string, items array<string>, browsing_time long"
-CARRY_STATE = "last_time long"
-
-
-def _carry_gaps(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One user's rows of a micro-batch: gaps reaching back to the user's last search."""
-    anonymous, uid = key
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["batch_start", "access_time", "seq"], na_position="first", kind="mergesort")
-    times = pdf["access_time"].astype("Float64")
-    prev = times.shift(1)
-    if len(prev):
-        prev.iloc[0] = state.get[0] if state.exists and state.get[0] is not None else pd.NA
-    gap = times - prev
-    pdf = pdf.assign(browsing_time=gap)
-    known = pdf["browsing_time"].notna()
-    rank = pdf.groupby("batch_start")["browsing_time"].rank(method="min", ascending=False)
-    measured_count = known.groupby(pdf["batch_start"]).transform("sum")
-    rank = rank.where(known, measured_count + 1)
-    top = pdf[rank <= 2]
-    last = times.iloc[-1]
-    state.update((None if pd.isna(last) else int(last),))
-    if top.empty:
-        return
-    out = pd.DataFrame(
-        {
-            "batch_start": top["batch_start"],
-            "user_id": None if anonymous else uid,
-            "items": top["items"],
-            "browsing_time": top["browsing_time"].astype("Int64"),
-        }
-    )
-    yield out
-
-
 def carry_gap_rows(lines: DataFrame) -> DataFrame:
     """Streaming search interest where pauses may reach back to an earlier batch.
 
@@ -273,8 +237,11 @@ def carry_gap_rows(lines: DataFrame) -> DataFrame:
         F.col("user_id").isNull().alias("_anonymous"),
         F.coalesce(F.col("user_id"), F.lit("")).alias("_uid"),
     )
+    # The group function runs in the Python workers; ship it by value so executors
+    # need no copy of this package to run it.
+    cloudpickle.register_pickle_by_value(carry)
     return events.groupBy("_anonymous", "_uid").applyInPandasWithState(
-        _carry_gaps, CARRY_OUTPUT, CARRY_STATE, "append", GroupStateTimeout.NoTimeout
+        carry.carry_gaps, carry.CARRY_OUTPUT, carry.CARRY_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
