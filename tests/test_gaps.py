@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import gaps
 
+# Users, times and result lists below are made up for the tests.
 BASE = 1587549600  # 2020-04-22 10:00:00 UTC
 
 

@@ -7,6 +7,7 @@ import pytest
 from shoplens.operators import events as ev
 from shoplens.operators import parse
 
+# A made-up log line; the tests below corrupt it on purpose (bad times, cut lines, bad JSON).
 BASE = (
     "[2020-04-22 10:00:00,000] - INFO - 10.0.0.1 - `GET ~ /s ~ HTTP/1.1 ~ -` - OK - "
     "`200 ~ 5 ~ <{PAYLOAD}>`"

@@ -11,6 +11,7 @@ from shoplens.operators import records
 from shoplens.plans.stored import decode_record_folder, publish_records
 from shoplens.sources.workspace import fresh_dir
 
+# Every record below is made up for the tests, including the undecodable bytes.
 REC = "topic string, partition int, offset long, key binary, value binary"
 
 

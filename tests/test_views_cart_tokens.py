@@ -7,6 +7,7 @@ from collections import Counter
 from shoplens.operators import cart, tokens, views
 from shoplens.schemas import CART_ADD_PATH, CART_CHECK_PATH
 
+# Shop events below are made up for the tests.
 COLS = "line_id long, log_level string, message string, request_path string, user_id string, items array<string>, product_id string"
 
 
