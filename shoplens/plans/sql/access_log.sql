@@ -13,7 +13,7 @@ split AS (
 head AS (
   SELECT feed, line_id, arrived_at, value, len(p) AS pieces,
          CASE WHEN regexp_full_match(p[1], '\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}\]')
-               AND CAST(substr(p[1], 19, 2) AS INTEGER) < 60
+               AND TRY_CAST(substr(p[1], 19, 2) AS INTEGER) < 60
               THEN CAST(epoch(try_strptime(substr(p[1], 2, 19), '%Y-%m-%d %H:%M:%S')) AS BIGINT)
          END AS access_time,
          p[2] AS log_level, p[3] AS remote_ip, p[4] AS request_info, p[5] AS message, p[6] AS response_info

@@ -4,7 +4,7 @@ WITH
 v AS (
   SELECT user_name, items,
          CASE WHEN regexp_full_match(access_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                   AND CAST(substr(access_time, 18, 2) AS INTEGER) < 60
+                   AND TRY_CAST(substr(access_time, 18, 2) AS INTEGER) < 60
               THEN CAST(epoch(try_strptime(access_time, '%Y-%m-%d %H:%M:%S')) AS BIGINT) END AS t
   FROM visit_log
 ),
