@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, quality_rules, repeated_passages, similar_fingerprints, token_shards
+from shoplens.llm import main_text, packing, quality_classifier, quality_rules, repeated_passages, similar_fingerprints, token_shards
 from shoplens.llm.line_index import LineIndex
-from shoplens.llm.tables import documents
+from shoplens.llm.tables import documents, text_of
+from shoplens.operators.joins import join_small, measured
 from shoplens.sources.workspace import fresh_dir
 
 
@@ -54,3 +55,20 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), 400)
     size = F.length(F.coalesce("text", F.lit("")).cast("binary")).cast("long")
     return found.select("doc_id", size.alias("n_bytes"), "passages.n_removed", "passages.n_spans", F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").where(~held_out)
+    learned = measured(labels.select("doc_id", F.col("quality").alias("label")))
+    model = quality_classifier.train(join_small(docs, learned, ["doc_id"]))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(text_of("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
