@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shoplens.schemas import HEADER_COLUMNS, REQUEST_COLUMNS, RESPONSE_COLUMNS, payload_schema
 
@@ -22,9 +23,9 @@ FIELD_SEP = " - "
 PART_SEP = " ~ "
 
 # '[yyyy-MM-dd HH:mm:ss,SSS]': the only accepted spelling of a log time.
-_BRACKETED_TIME = r"^\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}\]$"
+_BRACKETED_TIME = r"^\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}\]\z"
 # 'yyyy-MM-dd HH:mm:ss': the spelling used by the visit log.
-_PLAIN_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_PLAIN_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -105,15 +106,23 @@ def response_fields(response_info: Column | str = "response_info") -> list[Colum
     return _backtick_parts(response_info, RESPONSE_COLUMNS)
 
 
+def one_json_value(text: Column | str, kind: StructType | DataType, stop: str) -> Column:
+    """``text`` read as exactly one JSON value of the given type, else NULL.
+
+    Spark's reader stops where the first value ends. So the text is read as the first of
+    two array elements, the second being ``stop``: a cut-off value makes the array
+    invalid, and further values or an early ``]`` change its length.
+    """
+    both = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f",{stop}]")), ArrayType(kind))
+    return F.when(F.size(both) == 2, F.get(both, 0))
+
+
 def decode_payload(data: Column | str, schema_name: str) -> Column:
     """Parse the payload text with the named schema, after deleting every '<' and '>'.
 
     JSON is read with Spark's default options: single quotes are accepted, a
     mistyped member is NULL on its own, and numbers and booleans read into a
     string keep their JSON text. Text that is not one JSON object (bad syntax,
-    Python ``True``/``None``, cut short) gives NULL: ``json_object_keys`` tokenises
-    the whole text first, so a document cut inside a nested object does not
-    leave the fields parsed before the cut.
+    Python ``True``/``None``, cut short, more text after it) gives NULL.
     """
-    text = F.translate(_col(data), "<>", "")
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, payload_schema(schema_name)))
+    return one_json_value(F.translate(_col(data), "<>", ""), payload_schema(schema_name), "{}")

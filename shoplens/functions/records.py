@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from shoplens.functions.logline import one_json_value
 from shoplens.schemas import RECORD_VALUE
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -36,15 +38,11 @@ def decode_value(text: Column | str) -> Column:
     Anything else (``true``, other objects, empty, invalid text) gives NULL fields.
     """
     text = F.col(text) if isinstance(text, str) else text
-    obj = F.from_json(text, RECORD_VALUE)
-    trimmed = F.ltrim(text)
-    is_object = F.json_object_keys(text).isNotNull()
-    # A bare JSON string is read by wrapping it into a one-element array.
-    bare = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
-    is_string = trimmed.startswith('"')
+    obj = one_json_value(text, RECORD_VALUE, "{}")
+    bare = F.when(F.ltrim(text).startswith('"'), one_json_value(text, StringType(), '""'))
     return F.struct(
-        F.when(is_object, obj["items"]).alias("items"),
-        F.when(is_object, obj["browsing_time"]).alias("browsing_time"),
-        F.when(is_object, obj["product_id"]).when(is_string, bare).alias("product_id"),
-        F.when(is_object, obj["signal"]).alias("signal"),
+        obj["items"].alias("items"),
+        obj["browsing_time"].alias("browsing_time"),
+        F.coalesce(obj["product_id"], bare).alias("product_id"),
+        obj["signal"].alias("signal"),
     )

@@ -9,12 +9,14 @@ longest first with standard rank (NULLs last) and ranks 1 and 2 are kept.
 Skew. A single user (a crawler, the anonymous group) may hold a large share of
 all rows, and a window over one user runs in one task. ``previous_in_order``
 therefore finds such hot groups first (a partial aggregate, broadcast back
-behind a size check) and cuts each hot group into contiguous slices of its
-ordering key holding about ``rows_per_slice`` rows each. The lag runs per slice
-in parallel; the first row of each slice then takes the last value of the
-previous slice from a small window over slice heads. The ranking step needs no
-slicing: ``rank() <= k`` plans as a window group limit that keeps only the top
-rows of each group on the map side before the shuffle.
+behind a size check) and cuts each at quantiles of its ordering key into slices of
+about ``rows_per_slice`` rows. The lag runs per slice in parallel; the first row of
+each slice then takes the last value of the previous slice from a small window over
+slice heads. Rows without a time come first and have no previous time, nor does the
+first row after them, so each is a partition of its own. Picking the top needs no
+slicing: ``rank() <= k`` plans as a window group limit that keeps only the top rows of
+each group on the map side before the shuffle. To rank every row, distinct gaps are
+ranked by their counts and joined back.
 """
 
 from __future__ import annotations
@@ -24,39 +26,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS, Measured, join_small, measured
+from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS, Measured, join_small, measured, null_safe_keys
 
 # Rows of one group handled by one window task before the group is sliced.
 DEFAULT_ROWS_PER_SLICE = 2_000_000
 
-# Slice of rows whose lead key is NULL: sorts before every other slice, as NULL sorts first.
-_NULL_SLICE = -(2**62)
+# Most slices that one group is cut into.
+MAX_SLICES = 1000
 
-_TMP = ("_n", "_lo", "_width", "_slice", "_prev", "_rn", "_last")
+_TMP = ("_n", "_cuts", "_slice", "_alone", "_prev", "_rn", "_last")
 
 
 def _asc(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def _hot_groups(df: DataFrame, keys: Sequence[str], lead: str, rows_per_slice: int) -> Measured:
-    """Groups with more than ``rows_per_slice`` rows, with the slice width of their lead key.
+def _matching(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Column:
+    return null_safe_keys(df, hot, [(k, f"_hk{i}") for i, k in enumerate(keys)])
 
-    At most total_rows / rows_per_slice groups qualify.
+
+def _hot_groups(df: DataFrame, keys: Sequence[str], lead: str, rows_per_slice: int, max_broadcast_rows: int) -> Measured:
+    """Groups with more than ``rows_per_slice`` timed rows, with the values of ``lead`` to cut them at.
+
+    At most total_rows / rows_per_slice groups qualify. Without one there is no second pass.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(lead).alias("_lo"),
-        F.max(lead).alias("_hi"),
-    )
-    slices = F.ceil(F.col("_n") / F.lit(rows_per_slice))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / slices)).cast("long")
-    hot = stats.where(F.col("_n") > rows_per_slice).select(
-        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
-        F.col("_lo"),
-        width.alias("_width"),
-    )
-    return measured(hot)
+    timed = df.where(F.col(lead).isNotNull()).select(*keys, lead)
+    names = [f"_hk{i}" for i in range(len(keys))]
+    counts = timed.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("_n"))
+    hot = measured(counts.where(F.col("_n") > rows_per_slice))
+    if hot.rows == 0:
+        return hot
+    most = hot.frame.agg(F.max("_n")).first()[0]
+    slices = min(-(-most // rows_per_slice), MAX_SLICES)
+    shares = [i / slices for i in range(1, slices)]
+    within = join_small(timed, hot, _matching(timed, hot.frame, keys), "inner", max_broadcast_rows)
+    cuts = F.array_distinct(F.percentile_approx(lead, shares, 10 * slices)).alias("_cuts")
+    return measured(within.groupBy(*names).agg(cuts))
 
 
 def previous_in_order(
@@ -78,26 +83,18 @@ def previous_in_order(
     keys = list(keys)
     order = list(order)
     lead = order[0]
-    plain = Window.partitionBy(*keys).orderBy(*_asc(order))
-    if rows_per_slice is None:
-        return df.withColumn(name, F.lag(value).over(plain))
-    hot = _hot_groups(df, keys, lead, rows_per_slice)
-    if hot.rows == 0:
-        return df.withColumn(name, F.lag(value).over(plain))
-
-    cond = None
-    for i, k in enumerate(keys):
-        term = df[k].eqNullSafe(hot.frame[f"_hk{i}"])
-        cond = term if cond is None else cond & term
-    joined = join_small(df, hot, cond, "left", max_broadcast_rows).drop(*[f"_hk{i}" for i in range(len(keys))])
-    lead_col = F.col(lead)
-    slice_no = (
-        F.when(F.col("_width").isNull(), F.lit(0))
-        .when(lead_col.isNull(), F.lit(_NULL_SLICE))
-        .otherwise(F.floor((lead_col - F.col("_lo")) / F.col("_width")))
-    )
-    sliced = joined.withColumn("_slice", slice_no.cast("long"))
-    w = Window.partitionBy(*keys, "_slice").orderBy(*_asc(order))
+    # Only where the value is the lead key does its absence also mean that the next row has no value before it.
+    alone = F.when(F.col(lead).isNull(), F.xxhash64(*order[1:])) if value == lead else F.lit(None).cast("long")
+    df = df.withColumn("_alone", alone)
+    plain = Window.partitionBy(*keys, "_alone").orderBy(*_asc(order))
+    hot = None if rows_per_slice is None else _hot_groups(df, keys, lead, rows_per_slice, max_broadcast_rows)
+    if hot is None or hot.rows == 0:
+        return df.withColumn(name, F.lag(value).over(plain)).drop("_alone")
+
+    joined = join_small(df, hot, _matching(df, hot.frame, keys), "left", max_broadcast_rows).drop(*[f"_hk{i}" for i in range(len(keys))])
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(lead)))
+    sliced = joined.withColumn("_slice", F.when(F.col("_cuts").isNull(), 0).otherwise(below))
+    w = Window.partitionBy(*keys, "_alone", "_slice").orderBy(*_asc(order))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = sliced.select(
         "*",
@@ -105,7 +102,7 @@ def previous_in_order(
         F.row_number().over(w).alias("_rn"),
         F.last(value).over(whole).alias("_last"),
     )
-    head = (F.col("_rn") == 1) & F.col("_width").isNotNull()
+    head = (F.col("_rn") == 1) & F.col("_cuts").isNotNull() & F.col("_alone").isNull()
     body = x.where(~head).withColumn(name, F.col("_prev"))
     heads = x.where(head).withColumn(
         name, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
@@ -139,8 +136,12 @@ def browsing_gaps(
 
 def ranked_gaps(gaps: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``: standard rank of ``browsing_time`` per user, longest first, NULLs last."""
-    w = Window.partitionBy(*scope, "user_id").orderBy(F.col("browsing_time").desc_nulls_last())
-    return gaps.withColumn("rank", F.rank().over(w))
+    keys = [*scope, "user_id", "browsing_time"]
+    names = [f"_k{i}" for i in range(len(keys))]
+    counts = gaps.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("_n"))
+    longer = Window.partitionBy(*names[:-1]).orderBy(F.col(names[-1]).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn("rank", (F.coalesce(F.sum("_n").over(longer), F.lit(0)) + 1).cast("int")).drop("_n")
+    return gaps.join(ranks, null_safe_keys(gaps, ranks, list(zip(keys, names)))).drop(*names)
 
 
 def search_interest(

@@ -197,7 +197,7 @@ def search_interest(spark: SparkSession, root: str) -> DataFrame:
 
 def search_interest_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Search interest within each 5-second arrival batch."""
-    return gap_ops.search_interest(_search(spark, root, batched=True), scope=["batch_start"])
+    return gap_ops.search_interest(_search(spark, root, batched=True), scope=["batch_start"], rows_per_slice=None)
 
 
 def search_interest_by_day(spark: SparkSession, root: str) -> DataFrame:

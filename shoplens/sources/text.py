@@ -23,7 +23,7 @@ INTERVAL_DIR = "start"
 
 
 def _strip_cr(value: Column) -> Column:
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:

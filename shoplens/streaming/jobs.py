@@ -37,6 +37,7 @@ from shoplens.streaming import carry
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 BatchTransform = Callable[[DataFrame], DataFrame]
+Publisher = Callable[[DataFrame], None]
 
 
 # ---- per-batch analyses (lines: batch_start, seq, value) --------------------
@@ -102,11 +103,20 @@ def start_batch_job(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    publish: Publisher | None = None,
 ) -> StreamingQuery:
-    """Run ``transform`` on every micro-batch of ``lines`` and store its rows per batch id."""
+    """Run ``transform`` on every micro-batch of ``lines`` and store its rows per batch id.
+
+    With ``publish`` the rows go there instead of the ``sink`` folder, such as to a topic:
+    ``lambda rows: write_topic(rows, servers, topic)``. A batch that is run again after a
+    failure is published again; a folder holds each batch once.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch), sink, batch_id)
+        if publish:
+            publish(transform(batch))
+        else:
+            write_batch(transform(batch), sink, batch_id)
 
     writer = lines.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
@@ -114,29 +124,40 @@ def start_batch_job(
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
-def start_search_job(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_search_job(
+    lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, publish: Publisher | None = None
+) -> StreamingQuery:
     """The search job: each user's two longest pauses per batch, published as keyed records."""
-    return start_batch_job(lines, search_records, sink, checkpoint, trigger, "search_interest")
+    return start_batch_job(lines, search_records, sink, checkpoint, trigger, "search_interest", publish)
 
 
-def start_detail_job(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_detail_job(
+    lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, publish: Publisher | None = None
+) -> StreamingQuery:
     """The item-detail job: successful views per batch, published as keyed records."""
-    return start_batch_job(lines, detail_records, sink, checkpoint, trigger, "detail_views")
+    return start_batch_job(lines, detail_records, sink, checkpoint, trigger, "detail_views", publish)
 
 
-def start_cart_job(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_cart_job(
+    lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, publish: Publisher | None = None
+) -> StreamingQuery:
     """The cart job: distinct cart products per user and batch, published as keyed records."""
-    return start_batch_job(lines, cart_records, sink, checkpoint, trigger, "cart_interest")
+    return start_batch_job(lines, cart_records, sink, checkpoint, trigger, "cart_interest", publish)
 
 
 def start_feed_job(
-    search_lines: DataFrame, shop_lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    search_lines: DataFrame,
+    shop_lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    publish: Publisher | None = None,
 ) -> StreamingQuery:
     """All three jobs as one query into one topic, each record tagged with its signal."""
     lines = search_lines.withColumn("feed", F.lit(SEARCH_FEED)).unionByName(
         shop_lines.withColumn("feed", F.lit(SHOP_FEED))
     )
-    return start_batch_job(lines, feed_records, sink, checkpoint, trigger, "interest_feed")
+    return start_batch_job(lines, feed_records, sink, checkpoint, trigger, "interest_feed", publish)
 
 
 def start_search_replay(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.functions.logline import bracketed_epoch_seconds
 from shoplens.operators import events as ev
 from shoplens.operators import parse
+from shoplens.sources.text import read_log_text
+from shoplens.sources.workspace import fresh_dir
 
 # A made-up log line; the tests below corrupt it on purpose (bad times, cut lines, bad JSON).
 BASE = (
@@ -108,6 +111,11 @@ def test_single_quotes_parse(spark):
         '{"user_id":"a","items":None}',
         '{"user_id":"a","items":["x"',
         '{"user_id":"a","client_args":{"order_by":',
+        '{"user_id":"a","items":["x"]} junk',
+        '{"user_id":"a","items":["x"]}] junk',
+        '{"user_id":"a"},{"user_id":"b"}',
+        '[{"user_id":"a","items":["x"]}]',
+        "",
     ],
 )
 def test_invalid_json_nulls_every_field(spark, payload):
@@ -139,3 +147,14 @@ def test_search_events_flatten_client_args(spark):
     assert (r[0].order_by, r[0].page, r[0].keyword, r[0].reverse) == ("price", "2", "kw", "true")
     assert r[0].keyword_tokenizer == ["kw"]
     assert r[1].user_id is None and r[1].order_by is None
+
+
+def test_a_line_break_after_the_time_is_not_accepted(spark):
+    df = spark.createDataFrame([("[2024-03-04 00:00:01,000]",), ("[2024-03-04 00:00:01,000]\r",), ("[2024-03-04 00:00:01,000]\n",)], "t string")
+    assert [r[0] for r in df.select(bracketed_epoch_seconds("t")).collect()] == [1709510401, None, None]
+
+
+def test_one_carriage_return_is_stripped_from_a_line(spark):
+    path = fresh_dir(spark, "log-text")
+    spark.createDataFrame([("a\r\r",), ("b\r",), ("c",)], "value string").coalesce(1).write.text(path)
+    assert [r.value for r in read_log_text(spark, path).collect()] == ["a\r", "b", "c"]

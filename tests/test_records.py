@@ -21,12 +21,12 @@ def rec(spark, rows):
 
 
 def test_until_end_marker(spark):
-    rows = [("t", 0, i, f"key{i}", json.dumps({"test_key": i})) for i in range(10)]
-    rows += [("t", 0, 10, "end", "true"), ("t", 0, 11, "key11", "{}")]
+    rows = [("t", 0, i, user, '{"product_id":"lamp"}') for i, user in ((2, "ann"), (3, None), (7, "bo"))]
+    rows += [("t", 0, 9, "end", "true"), ("t", 0, 14, "ann", "{}")]
     rows += [("t", 1, 0, None, "x"), ("t", 1, 1, "END", "true"), ("t", 1, 2, "End", "true")]
     rows += [("t", 2, 5, "end ", "a"), ("t", 2, 6, "endpoint-check", "b"), ("u", 0, 3, "x", "y")]
     got = sorted((r.topic, r.partition, r.offset) for r in records.until_end_marker(rec(spark, rows)).collect())
-    want = [("t", 0, i) for i in range(10)] + [("t", 1, 0), ("t", 2, 5), ("t", 2, 6), ("u", 0, 3)]
+    want = [("t", 0, i) for i in (2, 3, 7)] + [("t", 1, 0), ("t", 2, 5), ("t", 2, 6), ("u", 0, 3)]
     assert got == sorted(want)
 
 
@@ -42,18 +42,23 @@ def test_decode_records(spark):
         ("t", 0, 1, "u", '"1000000"'),
         ("t", 0, 2, "u", '{"signal":"cart","product_id":"p"}'),
         ("t", 0, 3, "u", "true"),
-        ("t", 0, 4, "u", '{"test_key":1}'),
+        ("t", 0, 4, "u", '{"colour":1}'),
         ("t", 0, 5, None, ""),
         ("t", 0, 6, "u", None),
         ("t", 0, 7, "u", '{"items":["1"'),
         ("t", 0, 8, "u", b"\xff\xfe\x00"),
         ("t", 0, 9, "u", '{"items":"x","browsing_time":"12"}'),
+        ("t", 0, 10, "u", '"a","b"'),
+        ("t", 0, 11, "u", '"a"] x'),
+        ("t", 0, 12, "u", '{"product_id":"p"} x'),
+        ("t", 0, 13, "u", '{"product_id":"p"}] x'),
+        ("t", 0, 14, "u", '[{"product_id":"p"}]'),
     ]
     out = {r.offset: r for r in records.decode_records(rec(spark, rows)).collect()}
     assert out[0].items == ["1", "2"] and out[0].browsing_time == 30
     assert out[1].product_id == "1000000" and out[1].items is None
     assert (out[2].signal, out[2].product_id) == ("cart", "p")
-    for i in (3, 4, 5, 6, 7, 8):
+    for i in (3, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14):
         assert (out[i].items, out[i].browsing_time, out[i].product_id, out[i].signal) == (None, None, None, None)
     assert out[9].items is None
     assert out[5].key is None and out[5].value_text == ""

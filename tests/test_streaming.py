@@ -127,3 +127,16 @@ def test_carried_gaps_reach_back_to_earlier_batches(spark, replay):
     assert got == want
     first_a = [r for r in got if r[1] == "a" and r[2] == ("3",)]
     assert first_a and first_a[0][3] == 6  # 00:09 minus a's last search of the first batch (00:03)
+
+
+def test_jobs_publish_every_batch_through_a_writer(spark, replay):
+    base = fresh_dir(spark, "publish-test")
+    published = Counter()
+
+    def record(rows) -> None:
+        published.update((r.topic, r.key, r.value) for r in rows.select("topic", "key", "value").collect())
+
+    jobs.start_search_job(read_interval_files_stream(spark, replay, 1), f"{base}/none", f"{base}/ck1", DRAIN, publish=record).awaitTermination()
+    jobs.start_search_job(read_interval_files_stream(spark, replay, 1), f"{base}/sink", f"{base}/ck2", DRAIN).awaitTermination()
+    assert published == sink_rows(spark, f"{base}/sink", ["topic", "key", "value"])
+    assert published and not os.path.exists(f"{base}/none")

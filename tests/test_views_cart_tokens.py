@@ -68,19 +68,13 @@ def test_cart_interest_reads_events_once(spark):
     assert plan.count("Scan") == 1 and "Union" not in plan
 
 
-def token_table(spark, n, upper_from=None):
-    rows = []
-    for i in range(1, n + 1):
-        v = f"a{i},b{i},c{i},d{i}"
-        rows.append((i, v.upper() if upper_from and i >= upper_from else v))
-    return spark.createDataFrame(rows, "type long, value string")
-
-
-def test_token_union_counts(spark):
-    a, b = token_table(spark, 9), token_table(spark, 9, upper_from=5)
-    assert tokens.token_explode(a).count() == 36
-    assert tokens.token_union_all(a, b).count() == 72
-    assert tokens.token_union_distinct(a, b).count() == 56
+def test_token_unions(spark):
+    # Made-up keyword lists.
+    a = spark.createDataFrame([(1, "lamp,desk"), (2, "mug"), (2, "mug,tea")], "type long, value string")
+    b = spark.createDataFrame([(1, "desk,Lamp"), (3, "mug")], "type long, value string")
+    every = Counter({(1, "lamp"): 1, (1, "desk"): 2, (2, "mug"): 2, (2, "tea"): 1, (1, "Lamp"): 1, (3, "mug"): 1})
+    assert Counter(map(tuple, tokens.token_union_all(a, b).collect())) == every
+    assert Counter(map(tuple, tokens.token_union_distinct(a, b).collect())) == Counter(dict.fromkeys(every, 1))
 
 
 def test_tokens_kept_exactly(spark):
