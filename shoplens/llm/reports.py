@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import main_text, packing, quality_classifier, quality_rules, repeated_passages, similar_fingerprints, token_shards
+from shoplens.llm import main_text, packing, piece_lattice, quality_classifier, quality_rules, repeated_passages, similar_fingerprints, token_shards
 from shoplens.llm.line_index import LineIndex
 from shoplens.llm.tables import documents, text_of
 from shoplens.operators.joins import join_small, measured
@@ -72,3 +72,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pieces_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode each document to SentencePiece ids and decode them again."""
+    pieces = piece_lattice.Pieces.read()
+    encoded = piece_lattice.encode_pieces(documents(spark, tables_dir), pieces)
+    decoded = piece_lattice.decode_pieces(encoded, pieces)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
