@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 SIGNS = ".,!?;:*$%&#|<>()[]-"
-WORDS_KEPT = 300_000
-PIECES_KEPT = 500_000
+WORDS_KEPT = 600_000
+PIECES_KEPT = 1_000_000
 #: How byte-level BPE files of this family split a text.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
