@@ -23,7 +23,7 @@ from shoplens.llm.tables import text_of
 
 BUCKETS = 1 << 16
 LENGTHS = (2, 4)
-FIT_ROWS = 6000
+FIT_ROWS = 3000
 EPOCHS = 12
 COST = 1.0
 
