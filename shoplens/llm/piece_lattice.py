@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding as joins with the model's table of pieces.
 
-Texts are cut into words, each with the spaces before it (no piece spans the start of a
-space), and each distinct word is encoded once:
+Texts are cut into words, each with the spaces before it; no piece spans the start of a
+space. The lattice of a word is found by joins: explode its substrings, up to the longest
+piece's length, join them with the table, and group these edges.
 
-1. explode its substrings, up to the longest piece's length, and join them with the table:
-   the edges of the word's lattice;
-2. group the edges by word and choose a path through them;
-3. join the words' ids back to their places in the texts.
+1. The ``COMMON_WORDS`` most frequent words are encoded once, and sent to all tasks.
+2. Documents are put together from them. Each document's other words go through the
+   lattice with it, so that neither memory nor shuffles grow with the corpus's vocabulary.
 
 The models read here are byte-pair models. Their ids don't come from the path with the
 best sum of scores (Viterbi, for unigram models) but from merging neighbours, the best
@@ -18,16 +18,30 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, repeat
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from shoplens.llm.tables import stored, text_of
+from shoplens.llm.tables import text_of
 
 SPACE = "▁"
-WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: At most so many words, of at most ``STRETCH`` characters, are held by every task.
+COMMON_WORDS = 300_000
+#: Longer words are exploded in stretches of so many characters.
+STRETCH = 200
+#: In a document's ids, numbers from here on stand for its words that are not common.
+OPEN = 1 << 31
+TEXTS = 256
 
 
 @dataclass(frozen=True)
@@ -52,69 +66,147 @@ class Pieces:
             raise ValueError("this model has no pieces for bytes")
         return cls(table, codes)
 
+    @property
+    def longest(self) -> int:
+        return max(len(piece) for piece, *_ in self.table)
 
-def merged(word: str, edges: dict[tuple[int, int], tuple[float, int]], codes: tuple[int, ...]) -> list[int]:
-    """A word's ids. ``edges`` has the score and id of each (start, end) that is a piece.
 
-    Of all neighbours that make a piece together, those with the best score are merged
-    first, and of equal ones the leftmost.
+def with_edges(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """``words`` with a row for each ``edge``: start (``at`` onwards), length and id of a piece, in one number.
+
+    A word also has a row without an edge if a character is no piece; so has a NULL word.
     """
-    size = len(word)
-    end, before, waiting = {i: i + 1 for i in range(size)}, {i: i - 1 for i in range(size + 1)}, []
-
-    def offer(left: int) -> None:
-        middle = end.get(left, size)
-        right = end.get(middle)
-        if right and (left, right) in edges:
-            heapq.heappush(waiting, (-edges[left, right][0], left, middle, right))
-
-    for i in range(size):
-        offer(i)
-    while waiting:
-        _, left, middle, right = heapq.heappop(waiting)
-        if end.get(left) == middle and end.get(middle) == right:
-            end[left], before[right] = right, left
-            del end[middle]
-            offer(left)
-            offer(before[left])
-    ids: list[int] = []
-    for start, stop in end.items():
-        ids += [edges[start, stop][1]] if (start, stop) in edges else [codes[b] for b in word[start:stop].encode()]
-    return ids
+    # The table is as large as the model's vocabulary, whatever the corpus.
+    table = F.broadcast(words.sparkSession.createDataFrame([(p, i) for p, i, _ in pieces.table], "piece string, piece_id long"))
+    size = F.length("word")
+    starts = words.withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.least(size, F.lit(STRETCH)))))
+    sizes = F.sequence(F.lit(1), F.least(F.lit(pieces.longest), size - F.col("start") + 1))
+    parts = starts.withColumn("size", F.explode_outer(sizes)).withColumn("piece", F.expr("substring(word, start, size)"))
+    joined = parts.join(table, "piece", "left").where("piece_id is not null or size = 1 or word is null")
+    edge = F.shiftleft(F.col("at") + F.col("start") - 1, 32) + F.shiftleft(F.col("size").cast("long"), 24) + F.col("piece_id")
+    return joined.select(*words.columns, edge.alias("edge"))
+
+
+class Paths:
+    """Chooses paths through lattices."""
+
+    def __init__(self, pieces: Pieces):
+        self.codes = pieces.bytes
+        self.scores = {i: -score for _, i, score in pieces.table}
+
+    def ids(self, text: str, edges: np.ndarray, ends: list[int]) -> list[bytes]:
+        """The ids of each of the words that ``text`` joins, as little-endian 32-bit integers.
+
+        Of all neighbours that make a piece together, those with the best score are merged
+        first, and of equal ones the leftmost.
+        """
+        known = {e >> 24: e & 0xFFFFFF for e in edges.tolist()}
+        return [np.array(self._merged(text, a, b, known), "<u4").tobytes() for a, b in zip([0, *ends], ends)]
+
+    def _merged(self, text: str, first: int, last: int, known: dict[int, int]) -> list[int]:
+        scores, waiting = self.scores, []
+        end = {i: i + 1 for i in range(first, last)}
+        before = {i: i - 1 for i in range(first, last + 1)}
+
+        def offer(left: int) -> None:
+            middle = end.get(left, last)
+            right = end.get(middle)
+            if right and (found := known.get(left << 8 | right - left if right - left < 256 else -1)) is not None:
+                heapq.heappush(waiting, (scores[found], left, middle, right))
+
+        for i in range(first, last - 1):
+            offer(i)
+        while waiting:
+            _, left, middle, right = heapq.heappop(waiting)
+            if end.get(left) == middle and end.get(middle) == right:
+                end[left], before[right] = right, left
+                del end[middle]
+                offer(left)
+                offer(before[left])
+        ids: list[int] = []
+        for start, stop in end.items():
+            found = known.get(start << 8 | stop - start)
+            ids += [found] if found is not None else [self.codes[b] for b in text[start:stop].encode()]
+        return ids
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word, ids`` for distinct ``word`` values."""
-    spark = words.sparkSession
-    longest = max(len(piece) for piece, *_ in pieces.table)
-    # The table is as large as the model's vocabulary, whatever the corpus.
-    table = F.broadcast(spark.createDataFrame(pieces.table, "piece string, id int, score double"))
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))
-    parts = starts.select("word", "start", F.explode(sizes).alias("size")).withColumn("piece", F.expr("substring(word, start, size)"))
-    edges = parts.join(table, "piece", "left").groupBy("word").agg(
-        F.collect_list(F.when(F.col("id").isNotNull(), F.struct("start", "size", "score", "id"))).alias("edges")
-    )
-    codes = pieces.bytes
+    """``word, ids`` for distinct ``word`` values of at most ``STRETCH`` characters; ids as little-endian 32-bit integers."""
+    paths = Paths(pieces)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def path(words: pd.Series, edges: pd.Series) -> pd.Series:
-        found = ({(e["start"] - 1, e["start"] - 1 + e["size"]): (e["score"], e["id"]) for e in own} for own in edges)
-        return pd.Series([merged(w, own, codes) for w, own in zip(words, found)], dtype=object)
+        return pd.Series([paths.ids(w, own, [len(w)])[0] for w, own in zip(words, edges)], dtype=object)
 
+    spread = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word").withColumn("at", F.lit(0).cast("long"))
+    edges = with_edges(spread, pieces).groupBy("word").agg(F.collect_list("edge").alias("edges"))
     return edges.select("word", path("word", "edges").alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def frequent_words(texts: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """The most frequent words of all texts. One that no batch of texts holds twice isn't counted there."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[str] = Counter()
+            for at in range(0, batch.num_rows, TEXTS):
+                for text in batch.column("text").slice(at, TEXTS).to_pylist():
+                    counts.update(WORD.findall(text))
+            found = [(w, n) for w, n in counts.items() if n > 1 and len(w) <= STRETCH]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "word").limit(most).select("word")
+
+
+def encode_pieces(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text", common_words: int = COMMON_WORDS) -> DataFrame:
     """Each row's id and ``ids``, an array. NULL and empty texts have none; repeated rows count each."""
     text = text_of(text_col)
     marked = F.when(text != "", F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))).otherwise("")
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), marked.alias("text")), "texts")
-    places = rows.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("place", "word"))
-    words = stored(encode_words(places.select("word").distinct(), pieces), "words")
-    found = places.join(words, "word").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    ids = F.coalesce(F.flatten("parts.ids"), F.array().cast("array<int>"))
-    return rows.select("row", "id").join(found, "row", "left").select(F.col("id").alias(id_col), ids.alias("ids"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), marked.alias("text"))
+    common = encode_words(frequent_words(texts, common_words), pieces).toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["ids"].to_pylist())))
+    id_type, id_name = to_arrow_type(docs.schema[id_col].dataType), docs.schema[id_col].dataType.simpleString()
+    schema = pa.schema([("row", pa.int64()), ("id", id_type), ("ids", pa.binary()), ("others", pa.list_(pa.string())), ("at", pa.int64()), ("word", pa.string())])
+    tail = pieces.longest - 1
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with the ids of its common words, and one for each stretch of its others."""
+        known = sent.value
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS):
+                rows: list[tuple] = []
+                for row, id_, text in zip(*(c.to_pylist() for c in batch.slice(first, TEXTS).columns)):
+                    words = WORD.findall(text)
+                    others = sorted(set(words).difference(known))
+                    places = {w: (OPEN + i).to_bytes(4, "little") for i, w in enumerate(others)}
+                    rows.append((row, id_, b"".join([known.get(w) or places[w] for w in words]), others, None, None))
+                    for start, w in zip(accumulate(map(len, others), initial=0), others):
+                        rows += [(row, None, None, None, start + i, w[i : i + STRETCH + tail]) for i in range(0, len(w), STRETCH)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    parts = texts.mapInArrow(looked_up, f"row long, id {id_name}, ids binary, others array<string>, at long, word string")
+    whole = [F.first(c, ignorenulls=True).alias(c) for c in ("id", "ids", "others")]
+    edges = with_edges(parts.repartition("row"), pieces).groupBy("row").agg(*whole, F.collect_list("edge").alias("edges"))
+    paths = Paths(pieces)
+
+    def filled(ids: bytes, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """The ids, with those of the other words in their places."""
+        numbers = np.frombuffer(ids, "<u4")
+        if len(others):
+            found = paths.ids("".join(others), edges, list(accumulate(map(len, others))))
+            parts, at = [], 0
+            for place in np.flatnonzero(numbers >= OPEN).tolist():
+                parts += [ids[4 * at : 4 * place], found[int(numbers[place]) - OPEN]]
+                at = place + 1
+            numbers = np.frombuffer(b"".join([*parts, ids[4 * at :]]), "<u4")
+        return numbers.astype(np.int32)
+
+    @F.pandas_udf("array<int>")
+    def complete(ids: pd.Series, others: pd.Series, edges: pd.Series) -> pd.Series:
+        return pd.Series([filled(*x) for x in zip(ids, others, edges)], dtype=object)
+
+    return edges.select(F.col("id").alias(id_col), complete("ids", "others", "edges").alias("ids"))
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -123,7 +215,7 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces, ids_col: str = "ids", text
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        joined = (b"".join(texts.get(i, b"") for i in (() if own is None else own)) for own in ids)
+        joined = (b"".join(map(texts.get, () if own is None else own.tolist(), repeat(b""))) for own in ids)
         return pd.Series([x.decode(errors="replace").removeprefix(" ") for x in joined], dtype=object)
 
     return encoded.withColumn(text_col, decoded(ids_col))

@@ -13,10 +13,12 @@ def test_ids_and_texts(spark):
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    extra = ["      deep   indent " + " " * 37 + "x", " ", "The quick brown fox can't jump: 12,345 times!", "\U0001f600中文 mixed\ttext"]
+    extra = ["      deep   indent " + " " * 37 + "x", " ", "The quick brown fox can't jump: 12,345 times!", "\U0001f600中文 mixed\ttext", "中文internationalization" * 90]
     data = rows(21, 120) + [(900 + i, t, *[None] * 7) for i, t in enumerate(extra)]
     data.append(data[3])
     pieces = Pieces.read()
-    found = decode_pieces(encode_pieces(frame(spark, data), pieces), pieces).collect()
-    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == Counter((d[0], tuple(model.encode(d[1] or "")), d[1] or "") for d in data)
+    want = Counter((d[0], tuple(model.encode(d[1] or "")), d[1] or "") for d in data)
+    for common_words in (300_000, 20):
+        found = decode_pieces(encode_pieces(frame(spark, data), pieces, common_words=common_words), pieces).collect()
+        assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == want
     assert encode_pieces(frame(spark, []), pieces).count() == 0
