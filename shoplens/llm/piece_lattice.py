@@ -79,8 +79,9 @@ def with_edges(words: DataFrame, pieces: Pieces) -> DataFrame:
     # The table is as large as the model's vocabulary, whatever the corpus.
     table = F.broadcast(words.sparkSession.createDataFrame([(p, i) for p, i, _ in pieces.table], "piece string, piece_id long"))
     size = F.length("word")
-    starts = words.withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.least(size, F.lit(STRETCH)))))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(pieces.longest), size - F.col("start") + 1))
+    # least() skips NULLs, so NULL words need a condition.
+    starts = words.withColumn("start", F.explode_outer(F.when(size > 0, F.sequence(F.lit(1), F.least(size, F.lit(STRETCH))))))
+    sizes = F.when(size > 0, F.sequence(F.lit(1), F.least(F.lit(pieces.longest), size - F.col("start") + 1)))
     parts = starts.withColumn("size", F.explode_outer(sizes)).withColumn("piece", F.expr("substring(word, start, size)"))
     joined = parts.join(table, "piece", "left").where("piece_id is not null or size = 1 or word is null")
     edge = F.shiftleft(F.col("at") + F.col("start") - 1, 32) + F.shiftleft(F.col("size").cast("long"), 24) + F.col("piece_id")
