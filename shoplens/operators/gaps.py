@@ -34,6 +34,9 @@ DEFAULT_ROWS_PER_SLICE = 2_000_000
 # Most slices that one group is cut into.
 MAX_SLICES = 1000
 
+# Seconds without a search after which a user's next one starts a new session.
+SESSION_PAUSE = 1800
+
 _TMP = ("_n", "_cuts", "_slice", "_alone", "_prev", "_rn", "_last")
 
 
@@ -162,6 +165,36 @@ def search_interest(
     return top.select(*scope, "user_id", "items", "browsing_time")
 
 
+def session_interest(
+    events: DataFrame,
+    k: int = 2,
+    pause: int = SESSION_PAUSE,
+    rows_per_slice: int | None = DEFAULT_ROWS_PER_SLICE,
+) -> DataFrame:
+    """``session_start, user_id, items, browsing_time`` after each session's ``k`` longest pauses.
+
+    A search ``pause`` seconds or more after the user's previous one starts a session. A
+    user's rows without a time are a session of their own. Session starts are carried to
+    later rows within each day, and from day to day by a window over days, so that no task
+    orders all rows of a busy user.
+    """
+    gaps = browsing_gaps(events, (), "line_id", rows_per_slice)
+    begins = F.col("access_time").isNotNull() & (F.col("browsing_time").isNull() | (F.col("browsing_time") >= pause))
+    marked = gaps.select(
+        "user_id", "items", "access_time", F.when(~begins, F.col("browsing_time")).alias("browsing_time"),
+        F.when(begins, F.col("access_time")).alias("_start"), F.floor(F.col("access_time") / 86400).alias("_day"),
+    )
+    days = marked.groupBy(F.col("user_id").alias("_user"), F.col("_day").alias("_on")).agg(F.max("_start").alias("_latest"))
+    earlier = Window.partitionBy("_user").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_user", "_on", F.max("_latest").over(earlier).alias("_carried"))
+    today = Window.partitionBy("user_id", "_day").orderBy("access_time")
+    started = marked.withColumn("_today", F.max("_start").over(today))
+    joined = started.join(carried, null_safe_keys(started, carried, [("user_id", "_user"), ("_day", "_on")]))
+    sessions = joined.withColumn("session_start", F.when(F.col("access_time").isNotNull(), F.coalesce("_today", "_carried")))
+    top = top_ranked(sessions, ["user_id", "session_start"], "browsing_time", k)
+    return top.select("session_start", "user_id", "items", "browsing_time")
+
+
 def measured_interest(
     events: DataFrame,
     k: int = 2,

@@ -42,6 +42,16 @@ def detail_views(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return complete_pairs(pairs)
 
 
+def top_products(views: DataFrame, n: int = 10) -> DataFrame:
+    """``day, product_id, views, rank``: each day's ``n`` most viewed products, ties sharing a rank.
+
+    Views are counted before they are ranked, so a day's window holds a row for each product.
+    """
+    counts = views.groupBy("day", "product_id").agg(F.count("*").alias("views"))
+    ranked = counts.withColumn("rank", F.rank().over(Window.partitionBy("day").orderBy(F.desc("views"))))
+    return ranked.where(F.col("rank") <= F.lit(n))
+
+
 def preview_per_batch(views_by_batch: DataFrame, n: int = 100) -> DataFrame:
     """At most ``n`` rows of each ``batch_start`` (a bounded per-batch sample for inspection).
 

@@ -16,7 +16,7 @@ from shoplens.functions.logline import plain_epoch_seconds
 from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
-from shoplens.operators import parse, records, tokens, views
+from shoplens.operators import health, outcomes, parse, records, tokens, views
 from shoplens.operators.feed import FEED_COLUMNS, interest_feed as stack_feed
 from shoplens.schemas import HEADER_COLUMNS, REQUEST_COLUMNS, RESPONSE_COLUMNS, SEARCH_FEED, SHOP_FEED
 from shoplens.sources.tables import read_feed, read_feeds, read_table, read_token_lists, read_topic_records
@@ -65,6 +65,12 @@ def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     return parse.malformed_lines(read_feeds(spark, root).select("feed", "line_id", "value"))
 
 
+def service_health_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, server errors and the 95th percentile of durations of each page and hour."""
+    lines = parse.access_log(read_feeds(spark, root), keep_value=True)
+    return health.service_health(lines.where(~parse.is_malformed()))
+
+
 # ---- event tables ---------------------------------------------------------
 
 
@@ -123,6 +129,12 @@ def detail_views_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return views.detail_views(events, carry=["batch_start"])
 
 
+def detail_views_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most viewed products of each UTC day; views without a time form one group."""
+    seen = views.detail_views(ev.detail_events(_lines(spark, root, SHOP_FEED)), carry=["access_time"])
+    return views.top_products(seen.withColumn("day", utc_day("access_time")))
+
+
 def console_preview(spark: SparkSession, root: str) -> DataFrame:
     """Up to 100 detail views per 5-second batch, as the console preview prints them."""
     return views.preview_per_batch(detail_views_by_batch(spark, root), PREVIEW_ROWS)
@@ -206,6 +218,18 @@ def search_interest_by_day(spark: SparkSession, root: str) -> DataFrame:
     return gap_ops.search_interest(events, scope=["day"])
 
 
+def search_interest_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Search interest within each browsing session, which ends by a pause of half an hour."""
+    return gap_ops.session_interest(_search(spark, root))
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How many products listed by each search its user then viewed or put in the cart."""
+    shop = _lines(spark, root, SHOP_FEED)
+    seen = views.detail_views(ev.detail_events(shop), carry=["access_time"])
+    return outcomes.search_outcomes(_search(spark, root), seen, cart_ops.all_pairs(ev.cart_events(shop), carry=["access_time"]))
+
+
 def search_interest_measured(spark: SparkSession, root: str) -> DataFrame:
     """Search interest over measured pauses only."""
     return gap_ops.measured_interest(_search(spark, root))
