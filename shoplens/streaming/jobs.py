@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -29,7 +29,7 @@ from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
 from shoplens.operators import records, views
-from shoplens.operators.feed import interest_feed
+from shoplens.operators.feed import interest_feed, product_interest, summed_interest
 from shoplens.operators.parse import access_log, is_malformed
 from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
@@ -74,12 +74,21 @@ def cart_records(lines: DataFrame) -> DataFrame:
     return records.keyed_records(cart_rows(lines), records.product_value(), ["batch_start"])
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
-    """Signal-tagged records of all three analyses from lines tagged with ``feed``."""
+def feed_rows(lines: DataFrame) -> DataFrame:
+    """Signal-tagged rows of all three analyses from lines tagged with ``feed``."""
     search = lines.where(F.col("feed") == F.lit(SEARCH_FEED)).drop("feed")
     shop = lines.where(F.col("feed") == F.lit(SHOP_FEED)).drop("feed")
-    feed = interest_feed(search_rows(search), detail_rows(shop), cart_rows(shop))
-    return records.encode_records(feed, carry=["batch_start"])
+    return interest_feed(search_rows(search), detail_rows(shop), cart_rows(shop))
+
+
+def feed_records(lines: DataFrame) -> DataFrame:
+    """``feed_rows`` as keyed records."""
+    return records.encode_records(feed_rows(lines), carry=["batch_start"])
+
+
+def profile_rows(lines: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the profile of each user's interest in each product."""
+    return product_interest(feed_rows(lines))
 
 
 # ---- sinks -----------------------------------------------------------------
@@ -145,6 +154,12 @@ def start_cart_job(
     return start_batch_job(lines, cart_records, sink, checkpoint, trigger, "cart_interest", publish)
 
 
+def _both(search_lines: DataFrame, shop_lines: DataFrame) -> DataFrame:
+    return search_lines.withColumn("feed", F.lit(SEARCH_FEED)).unionByName(
+        shop_lines.withColumn("feed", F.lit(SHOP_FEED))
+    )
+
+
 def start_feed_job(
     search_lines: DataFrame,
     shop_lines: DataFrame,
@@ -154,10 +169,22 @@ def start_feed_job(
     publish: Publisher | None = None,
 ) -> StreamingQuery:
     """All three jobs as one query into one topic, each record tagged with its signal."""
-    lines = search_lines.withColumn("feed", F.lit(SEARCH_FEED)).unionByName(
-        shop_lines.withColumn("feed", F.lit(SHOP_FEED))
-    )
-    return start_batch_job(lines, feed_records, sink, checkpoint, trigger, "interest_feed", publish)
+    return start_batch_job(_both(search_lines, shop_lines), feed_records, sink, checkpoint, trigger, "interest_feed", publish)
+
+
+def start_profile_job(
+    search_lines: DataFrame, shop_lines: DataFrame, profile: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a table of every user's interest in every product; read it with ``read_profile``.
+
+    A micro-batch stores what it adds, and a rerun replaces that, so nothing counts twice.
+    """
+    return start_batch_job(_both(search_lines, shop_lines), profile_rows, profile, checkpoint, trigger, "interest_profile")
+
+
+def read_profile(spark: SparkSession, profile: str) -> DataFrame:
+    """``user_id, product_id, searches, views, carts, last_batch_start`` up to the last stored batch."""
+    return summed_interest(spark.read.parquet(profile))
 
 
 def start_search_replay(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

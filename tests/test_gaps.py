@@ -163,3 +163,13 @@ def test_visit_interest(spark):
     visits = df.select("user_name", "items", plain_epoch_seconds("access_time").alias("t"))
     got = sorted(map(tuple, gaps.visit_interest(visits).collect()))
     assert got == [("mira", "[13]"), ("mira", "[15,16]"), ("tobe", "[21]")]
+
+
+def test_sessions_over_midnight_and_in_slices(spark):
+    # Made-up searches: one every 20 minutes for two days, then a pause of exactly half an hour.
+    rows = [(i, "u", 1200 * i, f"s{i}") for i in range(150)] + [(200, "u", 1200 * 149 + 1800, "next"), (201, "u", None, "no time")]
+    df = events(spark, rows)
+    for size in (None, 20):
+        got = gaps.session_interest(df, rows_per_slice=size).collect()
+        starts = Counter((r.session_start, r.browsing_time) for r in got)
+        assert starts == {(BASE, 1200): 149, (BASE + 1200 * 149 + 1800, None): 1, (None, None): 1}
