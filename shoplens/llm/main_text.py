@@ -2,9 +2,10 @@
 
 Each paragraph gives points for its length and commas to the elements around it, the
 nearer the more. An element's points are cut by the share of its text that is links. The
-element with the most points is the article's container; its siblings with enough points
-belong to it. Elements that never hold an article (menus, forms, comments) are left out
-before.
+element with the most points shows where the article is. If it lies in an article or main
+element, that whole element is the container. Siblings of the container belong to it if
+they have enough points, or if they hold headings or paragraphs that aren't mostly links.
+Elements that never hold an article (menus, forms, comments) are left out before.
 """
 
 from __future__ import annotations
@@ -28,11 +29,17 @@ LEFT_OUT_NAMES = re.compile(
 )
 KEPT = frozenset(("article", "body", "html", "main"))
 PARAGRAPHS = frozenset("blockquote dd li p pre td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Lists and tables are parts of an article, never its container.
+LISTS = frozenset("dl menu ol table tbody tfoot thead tr ul".split())
+NO_CONTAINER = INLINE | PARAGRAPHS | HEADINGS | LISTS
 START = {"article": 25.0, "main": 25.0, "section": 3.0, "div": 3.0}
 #: Elements whose start ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 ENDS_ITSELF = {"li": {"ul", "ol", "menu"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "tr": {"table"}, "dd": {"dl"}, "dt": {"dl"}, "option": {"select"}}
 SIBLING_SHARE = 0.2
+#: Headings and paragraphs with a larger share of links are menus.
+LINK_SHARE = 0.5
 #: A tag at the end of a page that was cut short.
 CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
@@ -125,6 +132,23 @@ def _text(element: Element) -> str:
     return "".join(pieces)
 
 
+def _container(best: Element, sizes: dict[Element, list[int]]) -> Element:
+    """The outermost article around an element, else the outermost main element, else the
+    element itself with the wrappers that add no text to it."""
+    around, element = {}, best
+    while element:
+        around[element.tag] = element
+        element = element.parent
+    found = around.get("article") or around.get("main") or best
+    while found.parent and sizes[found.parent][0] == sizes[found][0]:
+        found = found.parent
+    return found
+
+
+def _holds_prose(element: Element) -> bool:
+    return any(e.tag in HEADINGS or e.tag in PARAGRAPHS for e in _walk(element))
+
+
 def extract(html: str) -> str:
     """The main text with single spaces; empty if the page has none."""
     root = Tree(html).root
@@ -147,14 +171,22 @@ def extract(html: str) -> str:
             while above and level <= 5:
                 above.points += points / (level if level < 3 else 3 * level)
                 above, level = above.parent, level + 1
-    scored = {e: e.points * (1 - sizes[e][1] / max(sizes[e][0], 1)) for e in elements if e.tag not in INLINE and e.tag not in PARAGRAPHS and sizes[e][0]}
+    scored = {e: e.points * (1 - sizes[e][1] / max(sizes[e][0], 1)) for e in elements if e.tag not in NO_CONTAINER and sizes[e][0]}
     if not scored:
         return " ".join(_text(root).split())
     best = max(scored, key=scored.get)
-    chosen = [best]
-    if best.parent:
+    container = _container(best, sizes)
+    chosen: list[str | Element] = [container]
+    if container.parent:
         enough = max(10.0, SIBLING_SHARE * scored[best])
-        chosen = [e for e in best.parent.parts if isinstance(e, Element) and (e is best or (scored.get(e, 0) >= enough))]
+
+        def belongs(part: str | Element) -> bool:
+            if isinstance(part, str) or part.out or part is container:
+                return part is container
+            size, linked, _ = sizes[part]
+            return scored.get(part, 0) >= enough or (linked <= LINK_SHARE * size and _holds_prose(part))
+
+        chosen = [part for part in container.parent.parts if belongs(part)]
     return " ".join(" ".join(map(_text, chosen)).split())
 
 

@@ -104,6 +104,27 @@ def test_main_text_of_a_page():
     assert extract(PAGE) == "A title First & foremost, this one, a line break and more words, so that it is long enough. Second paragraph, unclosed, with a link. 1 2"
 
 
+LONG = "".join(f"<p>{i} {'word, ' * 3}{'word ' * 55}</p>" for i in range(12))
+ITEMS = "".join(f"<li>{i} {'item, ' * 5}</li>" for i in range(60))
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article><h1>Title</h1><p>Intro</p><div class='entry-content'>{LONG}</div><p>End</p></article>",
+        f"<main><h1>Title</h1><p>Intro</p><article><div>{LONG}</div></article><p>End</p></main>",
+        f"<article><h1>Title</h1><p>Intro</p><ul>{ITEMS}</ul><p>End</p></article>",
+        f"<div><h1>Title</h1><p>Intro</p><div><div>{LONG}</div></div><p>End</p></div>",
+        f"<div><h1>Title</h1><div><p>Intro</p></div><div><ol>{ITEMS}</ol></div><p>End</p></div>",
+        f"<div><h1>Title</h1><p>Intro</p><table>{ITEMS.replace('li>', 'td>').replace('<td>', '<tr><td>')}</table><p>End</p></div>",
+    ],
+)
+def test_title_and_short_paragraphs_beside_long_parts_stay(html):
+    menu = "<div><ul><li><a href='/a'>Menu, one</a></li><li><a href='/b'>Menu, two</a></li></ul></div>"
+    whole = " ".join(re.sub("<[^>]*>", " ", html).split())
+    assert extract(f"<body>{menu}{html}</body>") == whole
+
+
 @pytest.mark.parametrize("html, text", [("", ""), ("just text", "just text"), ("<nav>menu</nav>", ""), ("<p>one<p>two", "one two"), ("<div>" * 3000 + "deep", "deep"), ("<b", "")])
 def test_odd_pages(html, text):
     assert extract(html) == text
