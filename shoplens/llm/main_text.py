@@ -5,7 +5,8 @@ nearer the more. An element's points are cut by the share of its text that is li
 element with the most points shows where the article is. If it lies in an article or main
 element, that whole element is the container. Siblings of the container belong to it if
 they have enough points, or if they hold headings or paragraphs that aren't mostly links.
-Elements that never hold an article (menus, forms, comments) are left out before.
+Elements that never hold an article (menus, forms, comments) are left out before; one that
+only its class or id tells of stays if it holds the article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Parts of class names and ids that tell what an element is for.
+#: Parts of class names and ids that tell what an element is for. After "has", "no", "with"
+#: and "without" they tell what is inside or beside it.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe|signup|menu|nav\w*|breadcrumbs?|"
+    r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe|signup|menu|nav\w*|breadcrumbs?|"
     r"sidebar|side|widget|related|recommended|share|sharing|social|comments?|commentlist|disqus|replies|reply|respond|footer|header|masthead|pagination|pager|skip)(?:$|[\s_-]|\d)",
     re.I,
 )
@@ -45,10 +47,10 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "out", "points")
+    __slots__ = ("tag", "parent", "parts", "out", "named", "points")
 
-    def __init__(self, tag: str, parent: Element | None, out: bool = False):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Element | None, out: bool = False, named: bool = False):
+        self.tag, self.parent, self.out, self.named = tag, parent, out, named
         self.parts: list[str | Element] = []
         self.points = START.get(tag, 0.0)
 
@@ -81,9 +83,9 @@ class Tree(HTMLParser):
         values = {k: v or "" for k, v in attrs}
         out = tag in LEFT_OUT or (tag == "header" and not self._inside("article"))
         if tag not in KEPT:
-            name = f"{values.get('class', '')} {values.get('id', '')}"
-            out = out or values.get("role", "").lower() in ROLES or "hidden" in values or (name != " " and bool(LEFT_OUT_NAMES.search(name)))
-        child = Element(tag, self.at, self.at.out or out)
+            out = out or values.get("role", "").lower() in ROLES or "hidden" in values
+        name = f"{values.get('class', '')} {values.get('id', '')}"
+        child = Element(tag, self.at, self.at.out or out, name != " " and bool(LEFT_OUT_NAMES.search(name)))
         self.at.parts.append(child)
         self.at = child
 
@@ -117,6 +119,39 @@ def _walk(root: Element) -> list[Element]:
     return found
 
 
+def _leave_out_by_name(root: Element) -> None:
+    """Leave out elements whose names tell of menus, comments and the like.
+
+    One stays if it holds more than half of the text that is left, or an article that lies
+    in as few such elements as any article of the page. Text is that of articles and main elements
+    if the page has any, else all but links. Inner and later elements are judged first, so
+    that a list of comments counts for nothing once each comment is out.
+    """
+    elements = _walk(root)
+    if not any(e.named and e.tag not in KEPT for e in elements):
+        return
+    within, depth = {None: False}, {None: 0}  # inside an article; how many elements around may go
+    for e in elements:
+        within[e] = within[e.parent] or (e.tag in ("article", "main") and not e.named)
+        depth[e] = depth[e.parent] + (e.named and e.tag not in KEPT)
+    marked = any(within.values())
+    least = min((depth[e] for e in elements if within[e]), default=0)
+    text: dict[Element, int] = {}
+    for e in elements:
+        counts = within[e] if marked else e.tag != "a"
+        text[e] = sum(len(p.strip()) for p in e.parts if isinstance(p, str)) if counts else 0
+    left = sum(text.values())
+    articles: set[Element] = set()
+    for e in reversed(elements):
+        inner = [p for p in e.parts if isinstance(p, Element) and not p.out]
+        text[e] += sum(text[p] for p in inner)
+        if (within[e] and not within[e.parent] and depth[e] == least) or any(p in articles for p in inner):
+            articles.add(e)
+        if e.named and e.tag not in KEPT and 2 * text[e] <= left and e not in articles:
+            e.out = True
+            left -= text[e]
+
+
 def _text(element: Element) -> str:
     """An element's text, with a space wherever a block starts or ends."""
     pieces, todo = [], [element]
@@ -152,6 +187,7 @@ def _holds_prose(element: Element) -> bool:
 def extract(html: str) -> str:
     """The main text with single spaces; empty if the page has none."""
     root = Tree(html).root
+    _leave_out_by_name(root)
     elements = _walk(root)
     sizes: dict[Element, list[int]] = {e: [0, 0, 0] for e in elements}  # characters, those in links, commas
     for element in reversed(elements):

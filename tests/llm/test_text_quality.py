@@ -125,6 +125,19 @@ def test_title_and_short_paragraphs_beside_long_parts_stay(html):
     assert extract(f"<body>{menu}{html}</body>") == whole
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "with-comments", "layout sidebar-right", "site comments-open"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_of_wrappers_do_not_empty_a_page(name, tag):
+    comments = "".join(f"<li class='comment'><{tag}><p>Comment {i}, {'nice ' * 40}</p></{tag}></li>" for i in range(30))
+    page = f"<div class='{name}'><{tag}><h1>Title</h1>{LONG}</{tag}><div class='sidebar'><p>Other things</p></div><ol class='comments'>{comments}</ol></div>"
+    assert extract(page) == " ".join(re.sub("<[^>]*>", " ", f"Title {LONG}").split())
+
+
+def test_articles_that_are_all_in_named_elements_stay():
+    cards = "".join(f"<div class='side card'><article><p>{i} {'word, ' * 20}</p></article></div>" for i in range(4))
+    assert [x for x in extract(cards).split() if x.isdigit()] == ["0", "1", "2", "3"]
+
+
 @pytest.mark.parametrize("html, text", [("", ""), ("just text", "just text"), ("<nav>menu</nav>", ""), ("<p>one<p>two", "one two"), ("<div>" * 3000 + "deep", "deep"), ("<b", "")])
 def test_odd_pages(html, text):
     assert extract(html) == text
