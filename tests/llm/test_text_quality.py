@@ -104,6 +104,23 @@ def test_main_text_of_a_page():
     assert extract(PAGE) == "A title First & foremost, this one, a line break and more words, so that it is long enough. Second paragraph, unclosed, with a link. 1 2"
 
 
+@pytest.mark.parametrize("count", [20, 150])
+def test_classes_within_a_common_template(spark, count):
+    # Each text is just similar enough to one other, and just not to the rest.
+    template = " ".join(f"t{i}" for i in range(167))
+    texts = [f"{template} " + " ".join([*(f"pair{i // 2}x{j}" for j in range(3)), *(f"own{i}x{j}" for j in range(20))]) for i in range(count)]
+    sets = [set(shingles(t).tolist()) for t in texts]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    assert len(set(expected)) == count / 2
+    found = near_duplicate_classes(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [*enumerate(expected)]
+
+
 LONG = "".join(f"<p>{i} {'word, ' * 3}{'word ' * 55}</p>" for i in range(12))
 ITEMS = "".join(f"<li>{i} {'item, ' * 5}</li>" for i in range(60))
 
