@@ -53,7 +53,7 @@ class LineIndex:
     """Lines of at least ``min_characters`` that at least ``min_documents`` documents hold.
 
     ``path`` is a new folder that the cluster shares (default: one in its work folder).
-    Choose ``shards`` so that one filter, two to four bytes a common key, fits a task.
+    Choose ``shards`` so that one filter, five to twelve bytes a common key, fits a task.
     Rows with the same id are one document. Documents without an id never count.
     """
 

@@ -82,6 +82,26 @@ def test_cuckoo_filter_keeps_what_was_added_and_forgets_what_was_removed():
     assert cuckoo.contains(hashes[:10_000]).mean() < 0.01
 
 
+def test_removal_from_a_grown_filter_leaves_all_other_hashes():
+    hashes = np.random.default_rng(2).integers(0, 1 << 58, 60_000, dtype=np.uint64) << np.uint64(6) | np.uint64(5)
+    cuckoo = CuckooFilter()
+    for part in np.split(hashes, [500, 2_000, 8_000, 25_000]):
+        cuckoo.add(part)
+    assert cuckoo.contains(hashes).all()
+    cuckoo.remove(hashes[30_000:])
+    assert cuckoo.contains(hashes[:30_000]).all()
+    assert cuckoo.contains(hashes[30_000:]).mean() < 0.01
+
+
+def test_a_hash_added_often_is_removed_as_often():
+    cuckoo, same = CuckooFilter(), np.full(20, 1 << 40, np.uint64)
+    cuckoo.add(same)
+    cuckoo.remove(same[1:])
+    assert cuckoo.contains(same[:1]).all()
+    cuckoo.remove(same[:1])
+    assert not cuckoo.contains(same[:1]).any()
+
+
 def plain_fingerprint(text, words):
     found = (text or "").encode().lower().split()
     if not found:
