@@ -125,16 +125,28 @@ class LineIndex:
     def common(self, keys: DataFrame) -> DataFrame:
         """``key, largest``: which of these distinct keys are common, and the largest id that holds each."""
 
-        def passing(keys: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-            if not len(keys) or not len(state):
-                return keys[["key"]][:0]
-            cuckoo = CuckooFilter.from_bytes(state["data"].iloc[0])
-            return keys.loc[cuckoo.contains(keys["hash"].to_numpy(np.int64).view(np.uint64)), ["key"]]
+        def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            shard, cuckoo = None, CuckooFilter()
+            for batch in batches:
+                for number, rows in batch.groupby("shard"):
+                    asked = rows["data"].isna()
+                    if not asked.all():
+                        shard, cuckoo = number, CuckooFilter.from_bytes(rows.loc[~asked, "data"].iloc[0])
+                    if number == shard:
+                        some = rows[asked]
+                        yield some.loc[cuckoo.contains(some["hash"].to_numpy(np.int64).view(np.uint64)), ["key"]]
 
         if not self.version:
             return keys.select("key", F.lit(None).cast("long").alias("largest")).limit(0)
-        asked = keys.select(self._shard().alias("shard"), F.xxhash64("key").alias("hash"), "key")
-        likely = asked.groupBy("shard").cogroup(self._filters().groupBy("shard")).applyInPandas(passing, "key binary")
+        # Keys stream past their shard's filter, which is sorted before them. Where there are
+        # more tasks than shards, each shard's keys are dealt out in slices.
+        slices = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.shards)
+        none = F.lit(None).cast("binary")
+        asked = keys.select(self._shard().alias("shard"), F.xxhash64("key").alias("hash"), "key", none.alias("data"))
+        asked = asked.withColumn("slice", F.pmod(F.shiftright("hash", 16), F.lit(slices)).cast("int"))
+        filters = self._filters().select("shard", F.lit(0).cast("long").alias("hash"), none.alias("key"), "data", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+        dealt = asked.unionByName(filters).repartition("shard", "slice").sortWithinPartitions("shard", "slice", F.col("data").isNull())
+        likely = dealt.select("shard", "hash", "key", "data").mapInPandas(passing, "key binary")
         holders = join_small(self._references(), measured(likely), ["key"], "left_semi").groupBy("key", "id").agg(F.sum("change").alias("n"))
         counts = holders.where("n > 0").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("largest"))
         return counts.where(F.col("n") >= self.min_documents).select("key", "largest")

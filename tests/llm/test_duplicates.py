@@ -62,6 +62,22 @@ def test_removed_documents_no_longer_count(spark):
     assert deduped(index, frame(spark, first)) == plain_lines(first)
 
 
+def test_keys_stream_past_the_filters(spark):
+    data = rows(5, 150)
+    docs = frame(spark, data)
+    index = LineIndex(spark, shards=2)
+    index.add(docs)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch, "7")
+    try:
+        assert deduped(index, docs) == plain_lines(data)
+    finally:
+        spark.conf.unset(batch)
+    # A group of one shard's keys would have to fit a task's memory.
+    keys = spark.createDataFrame([(b"a",)], "key binary")
+    assert "CoGroup" not in index.common(keys)._jdf.queryExecution().toString()
+
+
 def test_line_index_of_no_documents(spark):
     index = LineIndex(spark)
     assert index.dedup(frame(spark, rows()[:5])).where("lines.n_dropped > 0").count() == 0
