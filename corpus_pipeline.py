@@ -17,10 +17,10 @@ PASSAGE_BYTES = 400
 SEQUENCE_TOKENS = 2048
 
 
-def _with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """The columns of documents with a changed text and its length."""
+def _with_text(docs: DataFrame, columns: list[str], text: str, row: str = "") -> DataFrame:
+    """The columns of documents, or of their struct ``row.``, with a changed text and its length."""
     new = {"text": F.col(text).alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
-    return docs.select(*(new.get(c, F.col(f"`{c}`")) for c in columns))
+    return docs.select(*(new.get(c, F.col(f"{row}`{c}`")) for c in columns))
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,7 +32,9 @@ def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that many of them share; none goes, even if nothing is left."""
     index = LineIndex(spark)
     index.add(docs)
-    return _with_text(index.dedup(docs), docs.columns, "lines.kept")
+    # As a struct, so that no column of the documents has the name of the result.
+    found = index.dedup(docs.select(F.struct("*").alias("row")), "row.doc_id", "row.text")
+    return _with_text(found, docs.columns, "lines.kept", "row.")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

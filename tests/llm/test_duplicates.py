@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm.components import components
 from shoplens.llm.cuckoo import CuckooFilter
 from shoplens.llm.line_index import LineIndex
@@ -78,6 +80,13 @@ def test_keys_stream_past_the_filters(spark):
     assert "CoGroup" not in index.common(keys)._jdf.queryExecution().toString()
 
 
+def test_the_line_stage_keeps_a_column_named_lines(spark):
+    docs = frame(spark, rows(6, 100)).withColumn("lines", F.col("doc_id") * 2)
+    found = corpus_pipeline.lines(spark, docs, "")
+    assert found.schema == docs.schema
+    assert {(r.doc_id, r.lines) for r in found.collect()} == {(r.doc_id, r.lines) for r in docs.collect()}
+
+
 def test_line_index_of_no_documents(spark):
     index = LineIndex(spark)
     assert index.dedup(frame(spark, rows()[:5])).where("lines.n_dropped > 0").count() == 0
