@@ -45,7 +45,8 @@ def _prints(ids: np.ndarray) -> np.ndarray:
     return (mixed(ids.view(np.uint64)) >> np.uint64(32)).astype("<u4")
 
 
-def _shard(ids: list[int], texts: list[np.ndarray], part: int, number: int, before: int, width: int) -> pa.RecordBatch:
+def _shard(ids: list[int], found: list[list[np.ndarray]], part: int, number: int, before: int, width: int) -> pa.RecordBatch:
+    texts = [x[0] if len(x) == 1 else np.concatenate(x) for x in found]
     keys, ends = np.array(ids, "<i8"), np.cumsum([len(x) for x in texts])
     index, slots = KeyIndex.of(keys), np.zeros(len(ids), SLOT)
     at = index.find(keys)
@@ -62,16 +63,19 @@ def _write(content: str, end: int):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 some = batch.slice(at, TEXTS)
-                for doc_id, tokens in zip(some.column(0).to_pylist(), encode.encode(some.column(1).to_pylist())):
-                    if doc_id == last:
+                own = some.column(1).to_pylist()
+                for row, tokens in zip(zip(some.column(0).to_pylist(), own), encode.encode(own)):
+                    if row == last:
                         continue
-                    last = doc_id
-                    ids.append(doc_id)
-                    texts.append(np.append(np.frombuffer(tokens, "<u4"), np.uint32(end)))
-                    size += len(texts[-1])
-                    if size >= SHARD_TOKENS:
-                        yield _shard(ids, texts, part, number, before, width)
-                        ids, texts, size, before, number = [], [], 0, before + size, number + 1
+                    if not last or row[0] != last[0]:
+                        if size >= SHARD_TOKENS:
+                            yield _shard(ids, texts, part, number, before, width)
+                            ids, texts, size, before, number = [], [], 0, before + size, number + 1
+                        ids.append(row[0])
+                        texts.append([])
+                    last = row
+                    texts[-1].append(np.append(np.frombuffer(tokens, "<u4"), np.uint32(end)))
+                    size += len(texts[-1][-1])
         if ids:
             yield _shard(ids, texts, part, number, before, width)
 
@@ -81,8 +85,8 @@ def _write(content: str, end: int):
 def write_shards(docs: DataFrame, path: str, end: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the token ids of each document, followed by the id ``end``, to a new folder.
 
-    Document ids are integers. Rows without one aren't written; of rows with the same one,
-    the first text in alphabetical order is. NULL and empty texts are the end id alone.
+    Document ids are integers. Rows without one aren't written. Different texts with the
+    same one are written one after the other in alphabetical order, equal ones once. NULL and empty texts are the end id alone.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)

@@ -53,6 +53,15 @@ def test_shards_give_back_all_tokens_in_order(spark, plain):
     assert some == {i: [*plain(data[i][1]), 2] for i in (5, 17)}
 
 
+def test_all_texts_of_an_id_are_written(spark, plain):
+    data = [(1, "one"), (2, "b text"), (2, "a text"), (2, "b text"), (2, None), (3, "three")]
+    path = fresh_dir(spark, "shards")
+    write_shards(spark.createDataFrame(data, "doc_id long, text string"), path, end=2)
+    expected = {1: [*plain("one"), 2], 2: [2, *plain("a text"), 2, *plain("b text"), 2], 3: [*plain("three"), 2]}
+    assert {r.doc_id: r.tokens for r in find_tokens(spark, path, [1, 2, 3]).collect()} == expected
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read_tokens(spark, path).collect()} == expected
+
+
 def test_no_documents_make_no_tokens(spark):
     path = fresh_dir(spark, "shards")
     write_shards(frame(spark, []), path, end=2)
