@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import main_text, packing, piece_lattice, quality_classifier, quality_rules, repeated_passages, similar_fingerprints, token_shards
+from shoplens.llm import decontamination, main_text, packing, piece_lattice, quality_classifier, quality_rules, repeated_passages, similar_fingerprints, token_shards
 from shoplens.llm.line_index import LineIndex
 from shoplens.llm.tables import documents, text_of
 from shoplens.operators.joins import join_small, measured
@@ -80,3 +80,14 @@ def pieces_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_lattice.encode_pieces(documents(spark, tables_dir), pieces)
     decoded = piece_lattice.decode_pieces(encoded, pieces)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    found = decontamination.find_leaks(documents(spark, tables_dir).select("doc_id", "text"), items)
+    n_hit = decontamination.leaked_words()
+    return found.select(
+        "row.doc_id", "leaks.n_words", n_hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
