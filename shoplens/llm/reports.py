@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, main_text, packing, piece_lattice, quality_classifier, quality_rules, repeated_passages, similar_fingerprints, token_shards
+from shoplens.llm import decontamination, main_text, packing, piece_lattice, quality_classifier, quality_rules, ranked_search, repeated_passages, similar_fingerprints, token_shards
 from shoplens.llm.line_index import LineIndex
 from shoplens.llm.tables import documents, text_of
 from shoplens.operators.joins import join_small, measured
@@ -91,3 +91,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "leaks.n_words", n_hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leaks.items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def item_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return ranked_search.search(documents(spark, tables_dir), items)
