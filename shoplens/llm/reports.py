@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, main_text, packing, piece_lattice, quality_classifier, quality_rules, ranked_search, repeated_passages, similar_fingerprints, token_shards
+from shoplens.llm import decontamination, main_text, packing, piece_lattice, quality_classifier, quality_rules, ranked_search, repeated_passages, similar_fingerprints, token_shards, whitening
 from shoplens.llm.line_index import LineIndex
-from shoplens.llm.tables import documents, text_of
+from shoplens.llm.tables import documents, stored, text_of
 from shoplens.operators.joins import join_small, measured
 from shoplens.sources.workspace import fresh_dir
 
@@ -97,3 +97,21 @@ def item_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return ranked_search.search(documents(spark, tables_dir), items)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of each embedding, on a grid of steps of 1/64."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = stored(whitening.usable(table, "embedding").select("vec_id", grid.alias("x")), "grid-vectors")
+    found = whitening.fit(vectors, "x", 32)
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n, sums = F.lit(found.centre.n).cast("long"), F.lit(found.centre.sums.tolist())
+    # NULL where it doesn't fit into a long.
+    squares = F.transform(F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s)), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    rows = vectors.select("vec_id", n.alias("n"), deviation.alias("deviation"), F.posexplode(found.whitened("x")).alias("place", "whitened"))
+    explained = F.element_at(F.lit((found.variances / found.total).tolist()), F.col("place") + 1)
+    error = F.lit(whitening.identity_error(vectors, "x", found))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened", explained.alias("explained"), error.alias("identity_error"))
