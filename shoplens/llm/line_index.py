@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.cuckoo import CuckooFilter
-from shoplens.llm.tables import stored, text_of
-from shoplens.operators.joins import join_small, measured
+from shoplens.llm.tables import sized, stored, text_of
+from shoplens.operators.joins import join_small
 from shoplens.sources.workspace import fresh_dir
 
 FILTERS = "shard int, data binary"
@@ -147,7 +147,7 @@ class LineIndex:
         filters = self._filters().select("shard", F.lit(0).cast("long").alias("hash"), none.alias("key"), "data", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
         dealt = asked.unionByName(filters).repartition("shard", "slice").sortWithinPartitions("shard", "slice", F.col("data").isNull())
         likely = dealt.select("shard", "hash", "key", "data").mapInPandas(passing, "key binary")
-        holders = join_small(self._references(), measured(likely), ["key"], "left_semi").groupBy("key", "id").agg(F.sum("change").alias("n"))
+        holders = join_small(self._references(), sized(likely, "likely"), ["key"], "left_semi").groupBy("key", "id").agg(F.sum("change").alias("n"))
         counts = holders.where("n > 0").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("largest"))
         return counts.where(F.col("n") >= self.min_documents).select("key", "largest")
 
@@ -160,9 +160,9 @@ class LineIndex:
         """
         least = self.min_characters
         lines = stored(self._lines(docs, id_col, text_col), "lines")
-        common = measured(self.common(lines.select("key").distinct()))
+        common = sized(self.common(lines.select("key").distinct()), "common")
         gone = join_small(lines, common, ["key"]).where("id is null or id <> largest")
-        drops = measured(gone.groupBy(F.xxhash64("id").alias("id_key")).agg(F.collect_set("key").alias("dropped")))
+        drops = sized(gone.groupBy(F.xxhash64("id").alias("id_key")).agg(F.collect_set("key").alias("dropped")), "drops", "dropped")
         keyed = docs.drop("lines").select(F.struct("*").alias("row"), F.xxhash64(id_col).alias("id_key"))
 
         @F.pandas_udf("kept string, n_lines long, n_dropped long")

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from shoplens.llm.encoding import encoder, tokenizer_json
-from shoplens.llm.tables import stored, text_of
-from shoplens.operators.joins import join_small, measured
+from shoplens.llm.tables import sized, stored, text_of
+from shoplens.operators.joins import join_small
 
 BLOCK_TOKENS = 2_000_000
 FAN = 16
@@ -157,7 +157,7 @@ def pack(
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids binary, block long, bin long, offset long"
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col))
     packed = stored(texts.mapInArrow(_packed_blocks(tokenizer_json(tokenizer), capacity, end, id_type), schema), "packed")
-    merged = measured(_merged_sequences(packed.drop("ids"), capacity))
+    merged = sized(_merged_sequences(packed.drop("ids"), capacity), "merged")
     placed = join_small(packed, merged, ["block", "bin"], "left")
     return placed.select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids",

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import stored, text_of
-from shoplens.operators.joins import join_small, measured
+from shoplens.llm.tables import sized, stored, text_of
+from shoplens.operators.joins import join_small
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Each statistic's transformed value, and the least standard deviation it is given: most
@@ -132,7 +132,8 @@ def robust_distances(rows: DataFrame, names: list[str], share: float = SHARE, st
     groups = stored(_factored(moments, names), "centres")
     for _ in range(steps):
         distant = _distance(rows, groups, names)
-        limits = distant.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
+        # Stored, so that its size is known and a large group's rows need not meet for the join.
+        limits = stored(distant.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
         close = distant.join(limits, "group").where("distance <= limit")
         moments = close.groupBy("group").agg(
             *(F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)),
@@ -163,7 +164,7 @@ def judged(
     lang, source = (F.coalesce(F.col(f"row.`{c}`").cast("string"), F.lit("\0")) for c in (lang_col, source_col))
     rows = stored(stats.select("row", "stats", failed.alias("base_failed"), lang.alias("lang"), source.alias("source")), "statistics")
     passed = rows.where("not base_failed")
-    sizes = passed.groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("large"))
+    sizes = stored(passed.groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("large")), "groups")
     group = F.when(F.col("large"), F.concat_ws("\1", "lang", "source")).otherwise(F.col("lang"))
     features = [F.expr(f).alias(n) for n, (f, _) in FEATURES.items()]
     vectors = passed.join(sizes, ["lang", "source"]).select("row", "stats", group.alias("group"), "stats.*").select("row", "stats", "group", *features)
@@ -177,5 +178,5 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """The rows of ``docs`` that ``judged`` keeps, with all their columns."""
     keys = {"id_key": F.xxhash64(docs[id_col]), "text_key": F.xxhash64(docs[text_col])}
     plain = docs.select(*(k.alias(n) for n, k in keys.items()), *(docs[c].alias(n) for c, n in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))))
-    gone = measured(judged(plain).where("not kept").select("row.id_key", "row.text_key").distinct())
+    gone = sized(judged(plain).where("not kept").select("row.id_key", "row.text_key").distinct(), "rejected")
     return join_small(docs, gone, (keys["id_key"] == gone.frame["id_key"]) & (keys["text_key"] == gone.frame["text_key"]), "left_anti")

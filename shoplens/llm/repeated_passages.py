@@ -33,13 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.rolling import Stretches
-from shoplens.llm.tables import stored, text_of
-from shoplens.operators.joins import join_small, measured
+from shoplens.llm.tables import sized, stored, text_of
+from shoplens.operators.joins import join_small
 
 #: Starts in the blocks of each later round.
 ROUNDS = (16, 1)
 #: Bytes hashed at once; longer texts are cut, with the pieces overlapping.
-BUFFER = 1 << 20
+BUFFER = 1 << 18
+#: Most blocks or spans sent to every executor, about 50 bytes each; the texts are shuffled to more of them.
+BROADCAST_ENTRIES = 2_000_000
 BLOCK_SCHEMA = "text_key long, id_key long, first int, last int, anchor int, copies int, core long, whole long"
 _BLOCKS = pa.schema(
     [(n, pa.int64()) for n in ("text_key", "id_key")]
@@ -155,10 +157,11 @@ def _ranked(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     cores = blocks.groupBy("core").agg(
         F.sum("copies").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")
     )
-    alive = stored(blocks.join(cores.where("n > 1"), "core"), "alive")
+    # Counts are stored before they are joined back: adaptive execution then splits the join where many blocks share a core.
+    alive = stored(blocks.join(stored(cores.where("n > 1"), "cores"), "core"), "alive")
     alike, mixed = alive.where("least = most"), alive.where("least <> most")
     place = F.struct("text_key", "id_key", "first", "last", "anchor")
-    kinds = mixed.groupBy("core", "whole").agg(F.sum("copies").alias("n"), F.min(place).alias("one"))
+    kinds = stored(mixed.groupBy("core", "whole").agg(F.sum("copies").alias("n"), F.min(place).alias("one")), "kinds")
     again = mixed.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
     span = ["text_key", "id_key", "first", "last"]
     return alike.select(span).unionByName(again.select(span)), kinds.select("one.*", F.least("n", F.lit(2)).cast("int").alias("copies"))
@@ -174,9 +177,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     texts = _keyed(docs, id_col, text_col)
     found, open_blocks = _ranked(stored(texts.mapInArrow(_scan(length), BLOCK_SCHEMA), "blocks"))
     for width in ROUNDS:
-        wanted = measured(open_blocks.groupBy("text_key", "id_key").agg(F.collect_list(F.struct("first", "last", "anchor", "copies")).alias("blocks")))
+        wanted = sized(open_blocks.groupBy("text_key", "id_key").agg(F.collect_list(F.struct("first", "last", "anchor", "copies")).alias("blocks")), "wanted", "blocks")
         # Rows equal in id and text each count here, which is right: all of their strings repeat.
-        hits = join_small(texts, wanted, ["text_key", "id_key"])
+        hits = join_small(texts, wanted, ["text_key", "id_key"], max_rows=BROADCAST_ENTRIES)
         more, open_blocks = _ranked(stored(hits.mapInArrow(_cut(length, width), BLOCK_SCHEMA), "blocks"))
         found = found.unionByName(more)
     span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
@@ -203,9 +206,9 @@ def _kept(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int, int]:
 
 def _with_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
     """``row``, a struct of the columns of ``docs``, and the ``spans`` to remove from its text."""
-    spans = measured(repeated_spans(docs, length, id_col, text_col))
+    spans = sized(repeated_spans(docs, length, id_col, text_col), "spans", "spans")
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(text_of(text_col)).alias("text_key"), F.xxhash64(F.col(id_col)).alias("id_key"))
-    return join_small(keyed, spans, ["text_key", "id_key"], "left")
+    return join_small(keyed, spans, ["text_key", "id_key"], "left", BROADCAST_ENTRIES)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -41,7 +41,7 @@ class Stretches:
     def __init__(self, data: bytes):
         count = len(data) + 1
         if len(Stretches._up) < count:
-            size = max(count, 1 << 20)
+            size = max(count, 1 << 19)
             Stretches._up = _powers(BASE, size)
             Stretches._down = _powers(pow(BASE, -1, 1 << 64), size)
         self.sums = np.zeros(count, np.uint64)

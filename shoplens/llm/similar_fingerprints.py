@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.tables import stored, text_of
-from shoplens.operators.joins import join_small, measured
+from shoplens.llm.tables import sized, stored, text_of
+from shoplens.operators.joins import join_small
 
 MAX_BITS = 2
 BUCKET = 64
@@ -143,8 +143,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, id_col: str = "doc_id
 
     prints = stored(docs.select(F.col(id_col).alias("id"), simhash(text_of(text_col)).alias("print")), "prints")
     distinct = prints.groupBy("print").agg(F.min("id").alias("first_id"))
-    roots = measured(components(fingerprint_links(distinct)))
-    rooted = join_small(distinct, measured(roots.frame.withColumnRenamed("node", "print")), ["print"], "left")
+    roots = components(fingerprint_links(distinct)).withColumnRenamed("node", "print")
+    rooted = join_small(distinct, sized(roots, "roots"), ["print"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "print"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(groups, "root").select("print", "component_id")
@@ -159,5 +159,5 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, id_col: str = "doc_id",
     Rows with the same id are one document and stay or go together. Rows without an id stay.
     """
     groups = near_duplicate_groups(docs, words, id_col, text_col)
-    gone = measured(groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct())
+    gone = sized(groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct(), "copies")
     return join_small(docs, gone, [id_col], "left_anti")

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.encoding import encoder, tokenizer_json
 from shoplens.llm.key_index import KeyIndex
 from shoplens.llm.rolling import mixed
-from shoplens.llm.tables import text_of
-from shoplens.operators.joins import join_small, measured
+from shoplens.llm.tables import sized, text_of
+from shoplens.operators.joins import join_small
 
 SHARD_TOKENS = 1_000_000
 TEXTS = 256
@@ -144,5 +144,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"part": pa.array([row["part"]] * len(tokens), pa.int32()), "doc_id": pa.array(ids[some]), "own_start": pa.array(starts[some], pa.int64()), "ids": pa.array(tokens, pa.binary())})
 
     found = shards.mapInArrow(run, "part int, doc_id long, own_start long, ids binary")
-    placed = join_small(found, measured(parts.select("part", before.alias("before"))), ["part"])
+    placed = join_small(found, sized(parts.select("part", before.alias("before")), "parts"), ["part"])
     return placed.select("doc_id", (F.col("before") + F.col("own_start")).alias("start"), "ids")
