@@ -29,21 +29,27 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 @lru_cache(2)
-def encoder(content: str) -> Encoder:
+def encoder(content: str, special: bool = True) -> Encoder:
     """One encoder for each Python worker."""
-    return Encoder(content)
+    return Encoder(content, special)
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids; strings of special tokens are ordinary text."""
+    """Encodes texts to little-endian 32-bit ids.
 
-    def __init__(self, content: str):
+    A string such as ``<|endoftext|>`` becomes the ``special`` token that it names, as the
+    library does by default; without ``special`` it is encoded as ordinary text.
+    """
+
+    def __init__(self, content: str, special: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        named = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special else []
+        self.names_token = regex.compile("|".join(map(regex.escape, named))).search if named else None
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.size = max(vocabulary.values()) + 1
         self.spaced = np.zeros(self.size, bool)
@@ -58,6 +64,11 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._plain(texts)
+        apart = [i for i, t in enumerate(texts) if self.names_token(t)] if self.names_token else []
+        if apart:
+            ids = dict(zip(apart, self._plain([texts[i] for i in apart])))
+            rest = iter(self.encode([t for i, t in enumerate(texts) if i not in ids]))
+            return [ids[i] if i in ids else next(rest) for i in range(len(texts))]
         split = [t.split(" ") for t in texts]
         heads = [x.pop(0) for x in split]
         every = set().union(*split)

@@ -64,7 +64,7 @@ def _cut(ids: bytes, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, size, capacity))]
 
 
-def _packed_blocks(content: str, capacity: int, end: int, id_type: pa.DataType):
+def _packed_blocks(content: str, capacity: int, end: int, id_type: pa.DataType, special: bool):
     stop = np.array([end], "<u4").tobytes()
     schema = pa.schema([("id", id_type), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("block", pa.int64()), ("bin", pa.int64()), ("offset", pa.int64())])
 
@@ -76,7 +76,7 @@ def _packed_blocks(content: str, capacity: int, end: int, id_type: pa.DataType):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = encoder(content).encode, TaskContext.get().partitionId() << 16
+        encode, number = encoder(content, special).encode, TaskContext.get().partitionId() << 16
         rows, tokens = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
@@ -143,7 +143,7 @@ def _sequence(block: Column, number: Column) -> Column:
 
 
 def pack(
-    docs: DataFrame, capacity: int = 2048, end: int = 0, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, capacity: int = 2048, end: int = 0, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", special_tokens: bool = True
 ) -> DataFrame:
     """Pieces of documents in sequences of at most ``capacity`` tokens.
 
@@ -151,12 +151,13 @@ def pack(
     ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and
     ``offset``, its place there. Each document ends with the id ``end``. Only documents
     longer than a sequence are cut; the first piece may be shorter than the others.
-    NULL and empty texts are the end id alone. Repeated rows are packed each.
+    NULL and empty texts are the end id alone. Repeated rows are packed each. Names of special
+    tokens in a text become these tokens, unless ``special_tokens`` is off.
     """
     id_type = to_arrow_type(docs.schema[id_col].dataType)
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids binary, block long, bin long, offset long"
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col))
-    packed = stored(texts.mapInArrow(_packed_blocks(tokenizer_json(tokenizer), capacity, end, id_type), schema), "packed")
+    packed = stored(texts.mapInArrow(_packed_blocks(tokenizer_json(tokenizer), capacity, end, id_type, special_tokens), schema), "packed")
     merged = sized(_merged_sequences(packed.drop("ids"), capacity), "merged")
     placed = join_small(packed, merged, ["block", "bin"], "left")
     return placed.select(

@@ -55,9 +55,9 @@ def _shard(ids: list[int], found: list[list[np.ndarray]], part: int, number: int
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _FIELDS)], schema=_FIELDS)
 
 
-def _write(content: str, end: int):
+def _write(content: str, end: int, special: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(content), TaskContext.get().partitionId()
+        encode, part = encoder(content, special), TaskContext.get().partitionId()
         width = 2 if max(encode.size, end + 1) <= 1 << 16 else 4
         ids, texts, size, before, number, last = [], [], 0, 0, 0, None
         for batch in batches:
@@ -82,16 +82,17 @@ def _write(content: str, end: int):
     return run
 
 
-def write_shards(docs: DataFrame, path: str, end: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_shards(docs: DataFrame, path: str, end: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", special_tokens: bool = True) -> None:
     """Write the token ids of each document, followed by the id ``end``, to a new folder.
 
     Document ids are integers. Rows without one aren't written. Different texts with the
-    same one are written one after the other in alphabetical order, equal ones once. NULL and empty texts are the end id alone.
+    same one are written one after the other in alphabetical order, equal ones once. NULL and empty texts are the end id alone. Names of special tokens in a
+    text become these tokens, unless ``special_tokens`` is off.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(_write(tokenizer_json(tokenizer), end), SHARDS).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(_write(tokenizer_json(tokenizer), end, special_tokens), SHARDS).write.option("compression", "zstd").parquet(path)
 
 
 def tokens_at(row: dict, ids: np.ndarray) -> list[np.ndarray | None]:

@@ -21,7 +21,6 @@ def plain():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -31,6 +30,14 @@ def test_cached_words_give_the_tokenizers_ids(plain):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain(t) for t in texts]
 
 
+def test_names_of_special_tokens():
+    texts = ["plain", "<|endoftext|>", "a<|endoftext|> b", "", "<|endoftext"]
+    ids = [[np.frombuffer(x, "<u4").tolist() for x in encoder(tokenizer_json(), special).encode(texts)] for special in (True, False)]
+    assert [50256 in x for x in ids[0]] == [False, True, True, False, False]
+    assert not any(50256 in x for x in ids[1]) and len(ids[1][1]) == 7
+    assert ids[0][0] == ids[1][0]
+
+
 def test_key_index_numbers_each_key_once():
     keys = np.unique(np.random.default_rng(1).integers(-(1 << 63), (1 << 63) - 1, 5000))
     index = KeyIndex.from_bytes(KeyIndex.of(keys).to_bytes())
