@@ -16,7 +16,7 @@ from shoplens.functions.logline import plain_epoch_seconds
 from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
-from shoplens.operators import health, outcomes, parse, records, tokens, views
+from shoplens.operators import health, outcomes, parse, records, suggestions, tokens, views
 from shoplens.operators.feed import FEED_COLUMNS, interest_feed as stack_feed
 from shoplens.schemas import HEADER_COLUMNS, REQUEST_COLUMNS, RESPONSE_COLUMNS, SEARCH_FEED, SHOP_FEED
 from shoplens.sources.tables import read_feed, read_feeds, read_table, read_token_lists, read_topic_records
@@ -135,6 +135,18 @@ def detail_views_top_products(spark: SparkSession, root: str) -> DataFrame:
     return views.top_products(seen.withColumn("day", utc_day("access_time")))
 
 
+def views_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """Detail views with what orders them: access time, line and position in the line's items."""
+    events = views.successful_lines(ev.detail_events(_lines(spark, root, SHOP_FEED)))
+    return views.complete_pairs(views.item_explode(events, carry=["line_id", "access_time"]))
+
+
+def suggested_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten new products for each user, learned from all views but each user's last product."""
+    pairs, _ = suggestions.split_last_view(views_in_order(spark, root))
+    return suggestions.suggest(pairs)
+
+
 def console_preview(spark: SparkSession, root: str) -> DataFrame:
     """Up to 100 detail views per 5-second batch, as the console preview prints them."""
     return views.preview_per_batch(detail_views_by_batch(spark, root), PREVIEW_ROWS)

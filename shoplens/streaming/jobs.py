@@ -33,8 +33,10 @@ from shoplens.operators.feed import interest_feed, product_interest, summed_inte
 from shoplens.operators.parse import access_log, is_malformed
 from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
-from shoplens.streaming import carry
+from shoplens.streaming import carry, held
 
+# Seconds for which a cart product that was published isn't published again.
+HOLD_SECONDS = 24 * 3600
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 BatchTransform = Callable[[DataFrame], DataFrame]
 Publisher = Callable[[DataFrame], None]
@@ -304,6 +306,32 @@ def start_search_carry_job(lines: DataFrame, sink: str, checkpoint: str, trigger
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
+# ---- cart products without repeats ---------------------------------------------
+
+
+def renewed_cart_rows(lines: DataFrame, seconds: int = HOLD_SECONDS, late: str = "1 hour") -> DataFrame:
+    """``batch_start, user_id, product_id``: streaming cart interest, each pair at its first
+    batch and then no sooner than ``seconds`` after the batch that last gave it.
+
+    State is one number for each pair, and it goes once the pair's time is over. Batches must
+    come in order: one that comes ``late`` or more behind the newest is dropped.
+    """
+    pairs = cart_ops.all_pairs(ev.cart_events(lines.withWatermark("batch_start", late)), ["batch_start"])
+    cloudpickle.register_pickle_by_value(held)
+    rows = pairs.withColumn("at", F.unix_seconds("batch_start")).groupBy("user_id", "product_id").applyInPandasWithState(
+        held.held_back(seconds), held.HELD_OUTPUT, held.HELD_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return rows.select(F.timestamp_seconds("at").alias("batch_start"), "user_id", "product_id")
+
+
+def start_renewed_cart_job(
+    lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, publish: Publisher | None = None
+) -> StreamingQuery:
+    """The cart job without repeats: publish a pair once a day at most, as a keyed record."""
+    encode = lambda rows: records.keyed_records(rows, records.product_value(), ["batch_start"])
+    return start_batch_job(renewed_cart_rows(lines), encode, sink, checkpoint, trigger, "renewed_cart_interest", publish)
+
+
 # ---- topic consumer ------------------------------------------------------------
 
 

@@ -140,3 +140,38 @@ def test_jobs_publish_every_batch_through_a_writer(spark, replay):
     jobs.start_search_job(read_interval_files_stream(spark, replay, 1), f"{base}/sink", f"{base}/ck2", DRAIN).awaitTermination()
     assert published == sink_rows(spark, f"{base}/sink", ["topic", "key", "value"])
     assert published and not os.path.exists(f"{base}/none")
+
+
+def cart_line(path: str, user, **payload) -> str:
+    body = json.dumps({"user_id": user, **payload})
+    return f"[2024-03-04 00:00:00,000] - INFO - 10.0.0.1 - `POST ~ /product/car/{path}.action ~ HTTP/1.1 ~ -` - OK - `200 ~ 5 ~ <{body}>`"
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 3, 100])
+def test_cart_products_are_published_again_only_after_a_day(spark, files_per_trigger):
+    # Made-up cart lines; "a" has product 1 again after 23, 24, 25 and 48 hours.
+    start, hour = 1709510400, 3600
+    add, check = (lambda u, p: cart_line("add_to_car", u, product_id=p)), (lambda u, *p: cart_line("checked_car_items", u, items=p))
+    intervals = {
+        start: [add("a", "1"), add("a", "1"), check("b", "1", "2", "2"), "not a log line"],
+        start + 5: [check("a", "1", "3")],
+        start + 23 * hour: [add("a", "1"), add(None, "1")],
+        start + 24 * hour: [add("a", "1"), add("b", "2")],
+        start + 25 * hour: [add("a", "1"), add("b", "1")],
+        start + 48 * hour: [add("a", "1"), add("a", "3")],
+        start + 72 * hour - 5: [add("a", "1")],
+    }
+    base = fresh_dir(spark, "renewed-test")
+    names = sorted(intervals)
+    # The job stops after each part and goes on from its checkpoint.
+    for part in (names[:3], names[3:]):
+        for name in part:
+            build_replay(f"{base}/source", {name: intervals[name]})
+            os.utime(f"{base}/source/start={name:012d}/part-0.txt", (name, name))
+        lines = read_interval_files_stream(spark, f"{base}/source", files_per_trigger)
+        jobs.start_renewed_cart_job(lines, f"{base}/sink", f"{base}/checkpoint", DRAIN).awaitTermination()
+    found = spark.read.parquet(f"{base}/sink").select(F.unix_seconds("batch_start"), F.col("key").cast("string"), F.get_json_object(F.col("value").cast("string"), "$.product_id"))
+    assert Counter((at - start, user, product) for at, user, product in found.collect()) == Counter([
+        (0, "a", "1"), (24 * hour, "a", "1"), (48 * hour, "a", "1"), (0, "b", "1"), (25 * hour, "b", "1"),
+        (0, "b", "2"), (24 * hour, "b", "2"), (5, "a", "3"), (48 * hour, "a", "3"),
+    ])
