@@ -174,24 +174,29 @@ def session_interest(
     """``session_start, user_id, items, browsing_time`` after each session's ``k`` longest pauses.
 
     A search ``pause`` seconds or more after the user's previous one starts a session. A
-    user's rows without a time are a session of their own. Session starts are carried to
-    later rows within each day, and from day to day by a window over days, so that no task
-    orders all rows of a busy user.
+    user's rows without a time are a session of their own. Searches in the same second are in
+    the same session, so starts are carried over one row for each second with a search, and
+    within days first. However many searches a user makes, no task orders more than that.
     """
     gaps = browsing_gaps(events, (), "line_id", rows_per_slice)
-    begins = F.col("access_time").isNotNull() & (F.col("browsing_time").isNull() | (F.col("browsing_time") >= pause))
-    marked = gaps.select(
-        "user_id", "items", "access_time", F.when(~begins, F.col("browsing_time")).alias("browsing_time"),
-        F.when(begins, F.col("access_time")).alias("_start"), F.floor(F.col("access_time") / 86400).alias("_day"),
+    begins = F.col("browsing_time").isNull() | (F.col("browsing_time") >= pause)
+    gaps = gaps.withColumn("_start", F.when(begins, F.col("access_time")))
+    timed = gaps.where(F.col("access_time").isNotNull()).groupBy(F.col("user_id").alias("_user"), F.col("access_time").alias("_at"))
+    seconds = timed.agg(F.max("_start").alias("_start")).withColumn("_day", F.floor(F.col("_at") / 86400))
+    today = Window.partitionBy("_user", "_day").orderBy("_at")
+    earlier = Window.partitionBy("_of").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
+    days = seconds.groupBy(F.col("_user").alias("_of"), F.col("_day").alias("_on")).agg(F.max("_start").alias("_latest"))
+    carried = days.select("_of", "_on", F.max("_latest").over(earlier).alias("_carried"))
+    running = seconds.withColumn("_today", F.max("_start").over(today))
+    starts = running.join(carried, null_safe_keys(running, carried, [("_user", "_of"), ("_day", "_on")])).select(
+        "_user", "_at", F.lit(None).cast("long").alias("_apart"), F.coalesce("_today", "_carried").alias("session_start")
     )
-    days = marked.groupBy(F.col("user_id").alias("_user"), F.col("_day").alias("_on")).agg(F.max("_start").alias("_latest"))
-    earlier = Window.partitionBy("_user").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("_user", "_on", F.max("_latest").over(earlier).alias("_carried"))
-    today = Window.partitionBy("user_id", "_day").orderBy("access_time")
-    started = marked.withColumn("_today", F.max("_start").over(today))
-    joined = started.join(carried, null_safe_keys(started, carried, [("user_id", "_user"), ("_day", "_on")]))
-    sessions = joined.withColumn("session_start", F.when(F.col("access_time").isNotNull(), F.coalesce("_today", "_carried")))
-    top = top_ranked(sessions, ["user_id", "session_start"], "browsing_time", k)
+    # Rows without a time match no start; their lines spread them over the join's tasks.
+    rows = gaps.select(
+        "user_id", "items", "access_time", F.when(~begins, F.col("browsing_time")).alias("browsing_time"), F.when(F.col("access_time").isNull(), F.col("line_id")).alias("_apart_of")
+    )
+    joined = rows.join(starts, null_safe_keys(rows, starts, [("user_id", "_user"), ("access_time", "_at"), ("_apart_of", "_apart")]), "left")
+    top = top_ranked(joined, ["user_id", "session_start"], "browsing_time", k)
     return top.select("session_start", "user_id", "items", "browsing_time")
 
 

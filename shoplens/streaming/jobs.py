@@ -16,7 +16,7 @@ batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -30,6 +30,7 @@ from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
 from shoplens.operators import records, views
 from shoplens.operators.feed import interest_feed, product_interest, summed_interest
+from shoplens.operators.joins import Measured
 from shoplens.operators.parse import access_log, is_malformed
 from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
@@ -37,6 +38,7 @@ from shoplens.streaming import carry, held
 
 # Seconds for which a cart product that was published isn't published again.
 HOLD_SECONDS = 24 * 3600
+MARKER_SCHEMA = "topic string, partition int, _stop long, batch_id long"
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 BatchTransform = Callable[[DataFrame], DataFrame]
 Publisher = Callable[[DataFrame], None]
@@ -335,36 +337,52 @@ def start_renewed_cart_job(
 # ---- topic consumer ------------------------------------------------------------
 
 
-MARKER_SCHEMA = "topic string, partition int, _stop long, batch_id long"
+class TopicConsumer:
+    """Decodes a topic's records and stops each partition at its first end marker.
 
+    ``topic_records`` is a stream with the Kafka source's columns, delivered in offset order
+    per partition. Once every one of ``partitions`` has ended, the query stops by itself;
+    without them it runs on, and still takes nothing behind a marker. The markers, at most
+    one for each partition, are kept in memory and in the folder ``markers``, from which a
+    restarted consumer takes them up.
+    """
 
-def start_topic_consumer(
-    topic_records: DataFrame,
-    topic: str,
-    sink: str,
-    markers: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Decode a topic's records and stop each partition at its first end marker.
+    def __init__(self, topic_records: DataFrame, topic: str, sink: str, markers: str, checkpoint: str, partitions: Iterable[int] = (), trigger: dict | None = None):
+        self.topic, self.sink, self.markers = topic, sink, markers
+        self.partitions = set(partitions)
+        self.stops: dict[int, int] | None = None
+        self._ended_in: int | None = None
+        writer = topic_records.writeStream.outputMode("append").foreachBatch(self._run).option("checkpointLocation", checkpoint)
+        self.query = writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
-    ``topic_records`` is a stream with the Kafka source's columns, delivered in
-    offset order per partition. The end-marker offsets seen so far (one row per
-    partition and batch) are kept in ``markers``; a batch keeps the records
-    before the smallest marker of its partition up to and including itself.
-    """
+    @property
+    def ended(self) -> bool:
+        """Whether all partitions have reached their end markers."""
+        return self._ended_in is not None
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mine = batch.where(F.col("topic") == F.lit(topic))
-        found = records.first_markers(mine)
-        write_batch(found, markers, batch_id)
-        seen = spark.read.schema(MARKER_SCHEMA).parquet(markers).where(F.col("batch_id") <= batch_id)
-        stops = records.measured_stops(seen.groupBy("topic", "partition").agg(F.min("_stop").alias("_stop")))
-        try:
-            write_batch(records.decode_records(records.cut_at_stops(mine, stops)), sink, batch_id)
-        finally:
-            stops.frame.unpersist()
-
-    writer = topic_records.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
+        if self.stops is None:
+            earlier = spark.read.schema(MARKER_SCHEMA).parquet(self.markers).where(F.col("batch_id") < batch_id) if batch_id else None
+            self.stops = dict(earlier.groupBy("partition").agg(F.min("_stop")).collect()) if earlier else {}
+        if self.ended:
+            return
+        mine = batch.where((F.col("topic") == F.lit(self.topic)) & ~F.col("partition").isin(*self.stops))
+        found = records.first_markers(mine).collect()
+        write_batch(spark.createDataFrame(found, "topic string, partition int, _stop long"), self.markers, batch_id)
+        stops = Measured(spark.createDataFrame(found, "_mt string, _mp int, _stop long"), len(found))
+        write_batch(records.decode_records(records.cut_at_stops(mine, stops)), self.sink, batch_id)
+        self.stops |= {row.partition: row._stop for row in found}
+        if self.partitions and self.partitions <= self.stops.keys():
+            self._ended_in = batch_id
+
+    def wait(self, pause: float = 0.2) -> None:
+        """Return when the query has ended: stopped after the batch with the last marker, or drained."""
+        while self.query.isActive:
+            done = self.query.lastProgress
+            if self.ended and done and done["batchId"] >= self._ended_in:
+                self.query.stop()
+            else:
+                self.query.awaitTermination(pause)
+        if self.query.exception():
+            raise self.query.exception()

@@ -175,3 +175,31 @@ def test_cart_products_are_published_again_only_after_a_day(spark, files_per_tri
         (0, "a", "1"), (24 * hour, "a", "1"), (48 * hour, "a", "1"), (0, "b", "1"), (25 * hour, "b", "1"),
         (0, "b", "2"), (24 * hour, "b", "2"), (5, "a", "3"), (48 * hour, "a", "3"),
     ])
+
+
+def test_the_consumer_ends_by_itself_behind_the_last_end_marker(spark):
+    # Made-up records of two partitions; both have records behind their markers.
+    base = fresh_dir(spark, "consumer-test")
+    schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+
+    def deliver(*rows):
+        data = [(topic, p, o, key.encode() if key else None, b'{"product_id": "7"}', None) for topic, p, o, key in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(f"{base}/topic")
+
+    def consume(trigger):
+        stream = spark.readStream.schema(schema).parquet(f"{base}/topic")
+        return jobs.TopicConsumer(stream, "t", f"{base}/sink", f"{base}/markers", f"{base}/checkpoint", [0, 1], trigger)
+
+    deliver(("t", 0, 1, "a"), ("t", 0, 2, "END"), ("t", 0, 3, "b"), ("t", 1, 1, None), ("other", 1, 2, "end"))
+    first = consume(DRAIN)
+    first.wait()
+    assert not first.ended
+    deliver(("t", 0, 4, "c"), ("t", 0, 5, "end"), ("t", 1, 5, "end "), ("t", 1, 7, "End"), ("t", 1, 8, "d"))
+    # Started anew with a trigger that never ends the query.
+    second = consume({"processingTime": "0 seconds"})
+    second.wait()
+    assert second.ended and not second.query.isActive
+    assert second.stops == {0: 2, 1: 7}
+    deliver(("t", 1, 9, "e"))
+    found = spark.read.parquet(f"{base}/sink")
+    assert sorted((r.partition, r.offset, r.key, r.product_id) for r in found.collect()) == [(0, 1, "a", "7"), (1, 1, None, "7"), (1, 5, "end ", "7")]
