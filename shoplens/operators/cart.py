@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.views import complete_pairs
@@ -44,15 +44,16 @@ def add_pairs(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return complete_pairs(add_actions(events).select(*carry, "user_id", "product_id"))
 
 
+def cart_products() -> Column:
+    """The products of a check or add action, NULL for other lines."""
+    path = F.col("request_path")
+    return F.when(path == F.lit(CART_CHECK_PATH), F.col("items")).when(path == F.lit(CART_ADD_PATH), F.array("product_id"))
+
+
 def all_pairs(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Check pairs and add pairs together, duplicates kept, from a single pass."""
-    path = F.col("request_path")
-    products = (
-        F.when(path == F.lit(CART_CHECK_PATH), F.col("items"))
-        .when(path == F.lit(CART_ADD_PATH), F.array(F.col("product_id")))
-    )
-    relevant = events.where(path.isin(CART_CHECK_PATH, CART_ADD_PATH))
-    pairs = relevant.select(*carry, "user_id", F.explode(products).alias("product_id"))
+    relevant = events.where(F.col("request_path").isin(CART_CHECK_PATH, CART_ADD_PATH))
+    pairs = relevant.select(*carry, "user_id", F.explode(cart_products()).alias("product_id"))
     return complete_pairs(pairs)
 
 

@@ -17,7 +17,7 @@ from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
 from shoplens.operators import health, outcomes, parse, records, suggestions, tokens, views
-from shoplens.operators.feed import FEED_COLUMNS, interest_feed as stack_feed
+from shoplens.operators.feed import interest_feed as stack_feed, shop_signals
 from shoplens.schemas import HEADER_COLUMNS, REQUEST_COLUMNS, RESPONSE_COLUMNS, SEARCH_FEED, SHOP_FEED
 from shoplens.sources.tables import read_feed, read_feeds, read_table, read_token_lists, read_topic_records
 
@@ -281,12 +281,8 @@ def visit_interest(spark: SparkSession, root: str) -> DataFrame:
 
 def interest_feed(spark: SparkSession, root: str) -> DataFrame:
     """Search pauses, detail views and cart products per 5-second batch, tagged by signal."""
-    feed = stack_feed(
-        search_interest_by_batch(spark, root),
-        detail_views_by_batch(spark, root),
-        cart_interest_by_batch(spark, root),
-    )
-    return feed.select(*FEED_COLUMNS)
+    shop = ev.cart_events(_lines(spark, root, SHOP_FEED, batched=True))
+    return stack_feed(search_interest_by_batch(spark, root), shop_signals(shop))
 
 
 def encode_records(spark: SparkSession, root: str) -> DataFrame:

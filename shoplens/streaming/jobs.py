@@ -29,7 +29,7 @@ from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
 from shoplens.operators import records, views
-from shoplens.operators.feed import interest_feed, product_interest, summed_interest
+from shoplens.operators.feed import interest_feed, product_interest, shop_signals, summed_interest
 from shoplens.operators.joins import Measured
 from shoplens.operators.parse import access_log, is_malformed
 from shoplens.functions.batching import utc_day
@@ -82,7 +82,7 @@ def feed_rows(lines: DataFrame) -> DataFrame:
     """Signal-tagged rows of all three analyses from lines tagged with ``feed``."""
     search = lines.where(F.col("feed") == F.lit(SEARCH_FEED)).drop("feed")
     shop = lines.where(F.col("feed") == F.lit(SHOP_FEED)).drop("feed")
-    return interest_feed(search_rows(search), detail_rows(shop), cart_rows(shop))
+    return interest_feed(search_rows(search), shop_signals(ev.cart_events(shop)))
 
 
 def feed_records(lines: DataFrame) -> DataFrame:

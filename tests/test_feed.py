@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoplens.operators.feed import interest_feed, product_interest, summed_interest
+from shoplens.plans import reports
 
 FIRST, SECOND = datetime(2024, 5, 6, 7, 0), datetime(2024, 5, 6, 7, 0, 5)
 
@@ -15,10 +20,8 @@ def test_feed_and_profile(spark):
         [(FIRST, "ann", ["lamp", "lamp", None, ""], 9), (SECOND, "ann", None, None), (SECOND, None, ["mug"], 4)],
         "batch_start timestamp, user_id string, items array<string>, browsing_time long",
     )
-    pairs = "batch_start timestamp, user_id string, product_id string"
-    detail = spark.createDataFrame([(FIRST, "ann", "lamp"), (FIRST, "ann", "lamp"), (SECOND, "bo", "mug")], pairs)
-    cart = spark.createDataFrame([(SECOND, "ann", "lamp")], pairs)
-    feed = interest_feed(search, detail, cart)
+    rows = [("detail", FIRST, "ann", "lamp"), ("detail", FIRST, "ann", "lamp"), ("detail", SECOND, "bo", "mug"), ("cart", SECOND, "ann", "lamp")]
+    feed = interest_feed(search, spark.createDataFrame(rows, "signal string, batch_start timestamp, user_id string, product_id string"))
     assert sorted((r.signal, r.batch_start, r.user_id or "-", r.product_id, r["items"], r.browsing_time) for r in feed.where("user_id is null or signal <> 'search'").collect()) == [
         ("cart", SECOND, "ann", "lamp", None, None),
         ("detail", FIRST, "ann", "lamp", None, None),
@@ -30,3 +33,14 @@ def test_feed_and_profile(spark):
     assert sorted(map(tuple, product_interest(feed).collect())) == want
     batches = [product_interest(feed.where(feed.batch_start == b)) for b in (FIRST, SECOND)]
     assert sorted(map(tuple, summed_interest(batches[0].unionByName(batches[1])).collect())) == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_one_pass_gives_the_views_and_cart_products_of_separate_passes(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    feed = reports.interest_feed(spark, tables).where("signal <> 'search'")
+    views, cart = (df.select(F.lit(s), "batch_start", "user_id", "product_id") for s, df in (
+        ("detail", reports.detail_views_by_batch(spark, tables)), ("cart", reports.cart_interest_by_batch(spark, tables))))
+    found = Counter(map(tuple, feed.select("signal", "batch_start", "user_id", "product_id").collect()))
+    assert found == Counter(map(tuple, views.unionAll(cart).collect()))
+    assert max(found.values()) > 1
