@@ -5,10 +5,12 @@
 removed, while blank and whitespace-only lines are kept as rows.
 
 A *replay folder* holds one file per fixed arrival interval, under
-``start=<epoch seconds>/``, each with its lines in arrival order. Files are read
-whole so the position of every line inside its file survives (``seq``); the
-interval start (``batch_start``) comes from the folder name. One file is one
-feed interval, so its size is bounded by the feed rate, not by the archive.
+``start=<epoch seconds>/``, each with its lines in arrival order. The interval start
+(``batch_start``) comes from the folder name. ``read_interval_lines_stream`` reads the
+files line by line, in splits of any size; a line's position is that of its split in the
+file and its own within the split, which ``in_file_order`` adds once a micro-batch is
+there. Jobs that need the position (``seq``) in the stream itself, to keep state by it,
+take ``read_interval_files_stream``, which reads each file whole.
 """
 
 from __future__ import annotations
@@ -38,12 +40,10 @@ def file_lines(files: DataFrame) -> DataFrame:
     ``seq`` is the zero-based line position in the file; the empty piece after the
     final newline is not a line.
     """
-    path = F.col("_metadata.file_path")
-    start = F.regexp_extract(path, rf"{INTERVAL_DIR}=(\d+)", 1).cast("long")
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
     pieces = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    tagged = files.select(F.timestamp_seconds(start).alias("batch_start"), pieces.alias("_lines"))
+    tagged = files.select(_interval_of_file().alias("batch_start"), pieces.alias("_lines"))
     return tagged.select("batch_start", F.posexplode("_lines").alias("seq", "value")).select(
         "batch_start", "seq", _strip_cr(F.col("value")).alias("value")
     )
@@ -71,6 +71,32 @@ def read_interval_files_stream(spark: SparkSession, path: str, files_per_trigger
     return file_lines(files)
 
 
+def _interval_of_file() -> Column:
+    return F.timestamp_seconds(F.regexp_extract(F.col("_metadata.file_path"), rf"{INTERVAL_DIR}=(\d+)", 1).cast("long"))
+
+
+def read_interval_lines_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """A replay folder as a stream of ``batch_start, split_start, value``, read line by line.
+
+    ``split_start`` is the place in the file from which the line's split was read.
+    """
+    lines = spark.readStream.schema(LINE_SCHEMA).option("lineSep", "\n").option("maxFilesPerTrigger", files_per_trigger).text(path)
+    return lines.select(
+        _interval_of_file().alias("batch_start"), F.col("_metadata.file_block_start").alias("split_start"), _strip_cr(F.col("value")).alias("value")
+    )
+
+
+def in_file_order(batch: DataFrame) -> DataFrame:
+    """A micro-batch with ``seq``, by which lines of a file sort as they stand in it.
+
+    A split is read by one task from its start to its end, so that the rows' running
+    numbers keep its order. Batches that have ``seq`` already stay as they are.
+    """
+    if "split_start" not in batch.columns:
+        return batch
+    return batch.withColumn("seq", F.struct("split_start", F.monotonically_increasing_id())).drop("split_start")
+
+
 def read_socket_lines(spark: SparkSession, host: str, port: int, seconds: int = 5) -> DataFrame:
     """Lines from a TCP socket as a stream of ``batch_start, seq, value``.
 

@@ -34,6 +34,7 @@ from shoplens.operators.joins import Measured
 from shoplens.operators.parse import access_log, is_malformed
 from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
+from shoplens.sources.text import in_file_order
 from shoplens.streaming import carry, held
 
 # Seconds for which a cart product that was published isn't published again.
@@ -126,10 +127,11 @@ def start_batch_job(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(in_file_order(batch))
         if publish:
-            publish(transform(batch))
+            publish(rows)
         else:
-            write_batch(transform(batch), sink, batch_id)
+            write_batch(rows, sink, batch_id)
 
     writer = lines.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:

@@ -10,10 +10,11 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import gaps as gap_ops
-from shoplens.sources.text import read_interval_files, read_interval_files_stream
+from shoplens.sources.text import in_file_order, read_interval_files, read_interval_files_stream, read_interval_lines_stream
 from shoplens.sources.workspace import fresh_dir
 from shoplens.streaming import jobs
 
@@ -203,3 +204,27 @@ def test_the_consumer_ends_by_itself_behind_the_last_end_marker(spark):
     deliver(("t", 1, 9, "e"))
     found = spark.read.parquet(f"{base}/sink")
     assert sorted((r.partition, r.offset, r.key, r.product_id) for r in found.collect()) == [(0, 1, "a", "7"), (1, 1, None, "7"), (1, 5, "end ", "7")]
+
+
+def test_lines_of_a_split_file_keep_their_order(spark):
+    # Made-up searches in one second, so that only their order in the file tells their pauses.
+    lines = [search_line(7, "a", [str(i)]) for i in range(300)] + [search_line(40, "a", ["last\r"]), "", search_line(90, "b", ["x"])]
+    base = fresh_dir(spark, "split-test")
+    build_replay(f"{base}/source", {1709510400: lines, 1709510405: lines[:3]})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        stream = read_interval_lines_stream(spark, f"{base}/source", 10)
+
+        def numbered(batch, batch_id):
+            order = F.row_number().over(Window.partitionBy("batch_start").orderBy("seq")) - 1
+            jobs.write_batch(in_file_order(batch).select("batch_start", order.alias("seq"), "value"), f"{base}/lines", batch_id)
+
+        stream.writeStream.foreachBatch(numbered).option("checkpointLocation", f"{base}/c1").trigger(**DRAIN).start().awaitTermination()
+        jobs.start_search_job(stream, f"{base}/sink", f"{base}/c2", DRAIN).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    plain = read_interval_files(spark, f"{base}/source")
+    assert sink_rows(spark, f"{base}/lines", ["batch_start", "seq", "value"]) == Counter(map(tuple, plain.collect()))
+    expected = Counter((r.key, r.value) for r in jobs.search_records(plain).collect())
+    found = spark.read.parquet(f"{base}/sink").selectExpr("string(key)", "string(value)")
+    assert Counter(map(tuple, found.collect())) == expected
