@@ -36,9 +36,11 @@ from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
 from shoplens.sources.text import in_file_order
 from shoplens.streaming import carry, held
+from shoplens.streaming.summed import SummedTable
 
 # Seconds for which a cart product that was published isn't published again.
 HOLD_SECONDS = 24 * 3600
+PROFILE_SCHEMA = "user_id string, product_id string, searches long, views long, carts long, last_batch_start timestamp"
 MARKER_SCHEMA = "topic string, partition int, _stop long, batch_id long"
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 BatchTransform = Callable[[DataFrame], DataFrame]
@@ -178,19 +180,22 @@ def start_feed_job(
     return start_batch_job(_both(search_lines, shop_lines), feed_records, sink, checkpoint, trigger, "interest_feed", publish)
 
 
+def interest_profile(spark: SparkSession, path: str, period: int = 1000) -> SummedTable:
+    """The stored profile of every user's interest in every product; ``read`` gives
+    ``user_id, product_id, searches, views, carts, last_batch_start``."""
+    return SummedTable(spark, path, PROFILE_SCHEMA, summed_interest, period)
+
+
 def start_profile_job(
-    search_lines: DataFrame, shop_lines: DataFrame, profile: str, checkpoint: str, trigger: dict | None = None
+    search_lines: DataFrame, shop_lines: DataFrame, profile: SummedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep a table of every user's interest in every product; read it with ``read_profile``.
-
-    A micro-batch stores what it adds, and a rerun replaces that, so nothing counts twice.
-    """
-    return start_batch_job(_both(search_lines, shop_lines), profile_rows, profile, checkpoint, trigger, "interest_profile")
+    """Keep the interest profile up to date from both feeds; nothing counts twice, restarts included."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        profile.add(profile_rows(in_file_order(batch)), batch_id)
 
-def read_profile(spark: SparkSession, profile: str) -> DataFrame:
-    """``user_id, product_id, searches, views, carts, last_batch_start`` up to the last stored batch."""
-    return summed_interest(spark.read.parquet(profile))
+    writer = _both(search_lines, shop_lines).writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
+    return writer.queryName("interest_profile").trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
 def start_search_replay(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -17,6 +17,7 @@ from shoplens.operators import gaps as gap_ops
 from shoplens.sources.text import in_file_order, read_interval_files, read_interval_files_stream, read_interval_lines_stream
 from shoplens.sources.workspace import fresh_dir
 from shoplens.streaming import jobs
+from shoplens.streaming.summed import SummedTable
 
 DRAIN = {"availableNow": True}
 
@@ -228,3 +229,20 @@ def test_lines_of_a_split_file_keep_their_order(spark):
     expected = Counter((r.key, r.value) for r in jobs.search_records(plain).collect())
     found = spark.read.parquet(f"{base}/sink").selectExpr("string(key)", "string(value)")
     assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_summed_table_reads_one_snapshot_and_the_batches_since(spark):
+    path = fresh_dir(spark, "summed-test")
+    table = SummedTable(spark, path, "k string, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), period=3)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k string, n long")
+    expected: Counter = Counter()
+    for batch_id in range(8):
+        added = [("a", 1), (None, batch_id)] if batch_id != 4 else []
+        table.add(rows(*added), batch_id)
+        if batch_id in (3, 5):
+            # Run again after a failure, the change of period included.
+            table.add(rows(*added), batch_id)
+        expected.update(dict(added))
+        assert dict(map(tuple, table.read().collect())) == dict(expected)
+    read = {f.split("summed-test")[1].split("/", 1)[1].rsplit("/", 1)[0] for f in table.read().inputFiles()}
+    assert read <= {"snapshots/2", "added/2/batch_id=6", "added/2/batch_id=7"}
