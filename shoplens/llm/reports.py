@@ -111,7 +111,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     # NULL where it doesn't fit into a long.
     squares = F.transform(F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s)), lambda d: F.try_multiply(d, d))
     deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
-    rows = vectors.select("vec_id", n.alias("n"), deviation.alias("deviation"), F.posexplode(found.whitened("x")).alias("place", "whitened"))
+    # In two steps, so that the deviation is computed once for a vector and not for each component.
+    once = vectors.select("vec_id", n.alias("n"), deviation.alias("deviation"), found.whitened("x").alias("components"))
+    rows = once.select("vec_id", "n", "deviation", F.posexplode("components").alias("place", "whitened"))
     explained = F.element_at(F.lit((found.variances / found.total).tolist()), F.col("place") + 1)
     error = F.lit(whitening.identity_error(vectors, "x", found))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened", explained.alias("explained"), error.alias("identity_error"))

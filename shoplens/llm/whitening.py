@@ -96,7 +96,8 @@ class Whitening:
         def project(vectors: pd.Series) -> pd.Series:
             return pd.Series(list(centre.remove(np.stack(vectors)) @ scaled), dtype=object)
 
-        return project(column)
+        # Otherwise exploding the array would compute it once more to leave out empty ones.
+        return project.asNondeterministic()(column)
 
 
 def _orthogonal(block: np.ndarray, centre: Centre, factors: list[np.ndarray]) -> np.ndarray:
