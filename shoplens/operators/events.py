@@ -72,6 +72,13 @@ def search_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def user_events(lines: DataFrame) -> DataFrame:
+    """``request_path, access_time, remote_ip, user_id`` of lines of either feed, whose payloads
+    all name the user alike."""
+    decoded, own = _with_payload(lines, "item_detail", ["request_path", "access_time", "remote_ip"])
+    return decoded.select(*own, "request_path", "access_time", "remote_ip", "user_id")
+
+
 def detail_events(lines: DataFrame) -> DataFrame:
     """Item-detail events: referrer, ``user_id, items`` and the header time, level, ip, message."""
     decoded, own = _with_payload(

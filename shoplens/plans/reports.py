@@ -17,6 +17,8 @@ from shoplens.operators import cart as cart_ops
 from shoplens.operators import events as ev
 from shoplens.operators import gaps as gap_ops
 from shoplens.operators import health, outcomes, parse, records, suggestions, tokens, views
+from shoplens.operators import visits as visit_ops
+from shoplens.operators.addresses import identify_anonymous
 from shoplens.operators.feed import interest_feed as stack_feed, shop_signals
 from shoplens.schemas import HEADER_COLUMNS, REQUEST_COLUMNS, RESPONSE_COLUMNS, SEARCH_FEED, SHOP_FEED
 from shoplens.sources.tables import read_feed, read_feeds, read_table, read_token_lists, read_topic_records
@@ -147,6 +149,13 @@ def suggested_products(spark: SparkSession, root: str) -> DataFrame:
     return suggestions.suggest(pairs)
 
 
+def products_opened_next(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products that most users open right after each product."""
+    events = views.successful_lines(ev.cart_events(_lines(spark, root, SHOP_FEED)))
+    pages = events.where(views.is_product_page() & F.col("access_time").isNotNull())
+    return views.opened_next(views.complete_pairs(views.item_explode(pages, carry=["line_id", "access_time"])))
+
+
 def console_preview(spark: SparkSession, root: str) -> DataFrame:
     """Up to 100 detail views per 5-second batch, as the console preview prints them."""
     return views.preview_per_batch(detail_views_by_batch(spark, root), PREVIEW_ROWS)
@@ -193,6 +202,29 @@ def cart_interest_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return cart_ops.cart_interest(events, scope=["batch_start"])
 
 
+def cart_contents(spark: SparkSession, root: str) -> DataFrame:
+    """What was left in each user's cart at the end of the log."""
+    lines = _lines(spark, root, SHOP_FEED).withColumn("line", F.col("value"))
+    return cart_ops.cart_contents(ev.cart_events(lines))
+
+
+# ---- users across both feeds ----------------------------------------------
+
+
+def _user_events(spark: SparkSession, root: str) -> DataFrame:
+    return ev.user_events(read_feeds(spark, root).select("feed", "line_id", "value"))
+
+
+def anonymous_lines_identified(spark: SparkSession, root: str) -> DataFrame:
+    """The user seen nearest in time at the address of each line without a user."""
+    return identify_anonymous(_user_events(spark, root))
+
+
+def visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's visits: when they began, how long they lasted and what the user did."""
+    return visit_ops.visits(_user_events(spark, root))
+
+
 # ---- search gaps and interest ---------------------------------------------
 
 
@@ -242,6 +274,13 @@ def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.search_outcomes(_search(spark, root), seen, cart_ops.all_pairs(ev.cart_events(shop), carry=["access_time"]))
 
 
+def search_word_products(spark: SparkSession, root: str) -> DataFrame:
+    """Which products users open after searching for a word, and how often each was shown."""
+    searches = ev.search_events(_lines(spark, root, SEARCH_FEED))
+    seen = views.detail_views(ev.detail_events(_lines(spark, root, SHOP_FEED)), carry=["access_time"])
+    return outcomes.search_word_products(searches, seen)
+
+
 def search_interest_measured(spark: SparkSession, root: str) -> DataFrame:
     """Search interest over measured pauses only."""
     return gap_ops.measured_interest(_search(spark, root))

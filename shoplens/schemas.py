@@ -15,6 +15,11 @@ SHOP_FEED = "shop"
 # Cart request paths that the cart analysis recognises, compared exactly.
 CART_CHECK_PATH = "/product/car/checked_car_items.action"
 CART_ADD_PATH = "/product/car/add_to_car.action"
+CART_REMOVE_PATH = "/product/car/remove_car_items.action"
+
+# Pages of a product and of a confirmed order; a query string may follow.
+DETAIL_PATH = "/product/detail.action"
+ORDER_PATH = "/order/confirm.action"
 
 # Topic that all interest records are published to.
 INTEREST_TOPIC = "python_test1"

@@ -32,6 +32,7 @@ from shoplens.operators import records, views
 from shoplens.operators.feed import interest_feed, product_interest, shop_signals, summed_interest
 from shoplens.operators.joins import Measured
 from shoplens.operators.parse import access_log, is_malformed
+from shoplens.operators.visits import VISIT_SCHEMA, merged_visits, visits
 from shoplens.functions.batching import utc_day
 from shoplens.schemas import ACCESS_LOG_COLUMNS, SEARCH_FEED, SHOP_FEED
 from shoplens.sources.text import in_file_order
@@ -190,12 +191,34 @@ def start_profile_job(
     search_lines: DataFrame, shop_lines: DataFrame, profile: SummedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the interest profile up to date from both feeds; nothing counts twice, restarts included."""
+    return _start_table_job(_both(search_lines, shop_lines), lambda lines: profile_rows(in_file_order(lines)), profile, checkpoint, trigger, "interest_profile")
 
+
+def _start_table_job(
+    lines: DataFrame, transform: BatchTransform, table: SummedTable, checkpoint: str, trigger: dict | None, name: str
+) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        profile.add(profile_rows(in_file_order(batch)), batch_id)
+        table.add(transform(batch), batch_id)
+
+    writer = lines.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
+    return writer.queryName(name).trigger(**(trigger or LIVE_TRIGGER)).start()
+
 
-    writer = _both(search_lines, shop_lines).writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
-    return writer.queryName("interest_profile").trigger(**(trigger or LIVE_TRIGGER)).start()
+def visit_table(spark: SparkSession, path: str, period: int = 1000) -> SummedTable:
+    """The stored visits of every user; ``read`` gives the columns of ``operators.visits.visits``."""
+    return SummedTable(spark, path, VISIT_SCHEMA, merged_visits, period)
+
+
+def start_visits_job(
+    search_lines: DataFrame, shop_lines: DataFrame, table: SummedTable, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the visits up to date from both feeds, in whatever order and batches lines arrive.
+
+    Each micro-batch adds the visits found in it alone. Reading merges them with those of
+    other batches, so a late line still lengthens a visit or joins two into one.
+    """
+    found = lambda lines: visits(ev.user_events(lines.select("feed", "value")))
+    return _start_table_job(_both(search_lines, shop_lines), found, table, checkpoint, trigger, "visits")
 
 
 def start_search_replay(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

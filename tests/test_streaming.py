@@ -231,6 +231,20 @@ def test_lines_of_a_split_file_keep_their_order(spark):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_late_lines_join_stored_visits_across_restarts(spark, replay):
+    # Made-up lines: the one at 00:25 arrives last and closes the pause between the others.
+    late = [{1709510400: [search_line(0, "a", ["1"])]}, {1709510405: [search_line(3000, "a", ["2"])]}, {1709510410: [search_line(1500, "a", [])]}]
+    table = jobs.visit_table(spark, f"{replay}/visits", period=2)
+    found = []
+    for intervals in late:
+        build_replay(f"{replay}/late", intervals)
+        lines = read_interval_files_stream(spark, f"{replay}/late", 1)
+        none = lines.where("false")
+        jobs.start_visits_job(lines, none, table, f"{replay}/visits-checkpoint", DRAIN).awaitTermination()
+        found.append(sorted((r.visit_start - 1709510400, r.session_time, r.searches) for r in table.read().collect()))
+    assert found == [[(0, 0, 1)], [(0, 0, 1), (3000, 0, 1)], [(0, 3000, 3)]]
+
+
 def test_summed_table_reads_one_snapshot_and_the_batches_since(spark):
     path = fresh_dir(spark, "summed-test")
     table = SummedTable(spark, path, "k string, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), period=3)
