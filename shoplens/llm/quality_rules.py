@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import sized, stored, text_of
-from shoplens.operators.joins import join_small
+from shoplens.operators.joins import Measured, join_small
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Each statistic's transformed value, and the least standard deviation it is given: most
@@ -36,6 +36,8 @@ STEPS = 4
 #: Groups with fewer documents are judged as part of their language.
 MIN_GROUP = 100
 MAX_DISTANCE = 9.0
+#: At most so many groups, each some 300 bytes, are sent to every task.
+SENT_GROUPS = 100_000
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -89,13 +91,13 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def _distance(rows: DataFrame, groups: DataFrame, names: list[str]) -> DataFrame:
+def _distance(rows: DataFrame, groups: Measured, names: list[str]) -> DataFrame:
     """``rows`` with ``distance``, the squared Mahalanobis distance from the centre of their group.
 
     ``groups`` has means ``m_i`` and the lower triangle ``l_i_j`` of the covariance's
     Cholesky factor; forward substitution needs no inverse.
     """
-    joined = rows.join(groups, "group")
+    joined = join_small(rows, groups, ["group"], max_rows=SENT_GROUPS)
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"m_{i}")
         for j in range(i):
@@ -129,17 +131,17 @@ def robust_distances(rows: DataFrame, names: list[str], share: float = SHARE, st
         *(F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(names)),
         *((spread[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)),
     )
-    groups = stored(_factored(moments, names), "centres")
+    groups = sized(_factored(moments, names), "centres")
     for _ in range(steps):
         distant = _distance(rows, groups, names)
-        # Stored, so that its size is known and a large group's rows need not meet for the join.
-        limits = stored(distant.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
-        close = distant.join(limits, "group").where("distance <= limit")
+        # Counted, so that a large group's rows need not meet for the join.
+        limits = sized(distant.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
+        close = join_small(distant, limits, ["group"], max_rows=SENT_GROUPS).where("distance <= limit")
         moments = close.groupBy("group").agg(
             *(F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)),
         )
-        groups = stored(_factored(moments, names), "centres")
+        groups = sized(_factored(moments, names), "centres")
     return _distance(rows, groups, names)
 
 
@@ -164,10 +166,10 @@ def judged(
     lang, source = (F.coalesce(F.col(f"row.`{c}`").cast("string"), F.lit("\0")) for c in (lang_col, source_col))
     rows = stored(stats.select("row", "stats", failed.alias("base_failed"), lang.alias("lang"), source.alias("source")), "statistics")
     passed = rows.where("not base_failed")
-    sizes = stored(passed.groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("large")), "groups")
+    sizes = sized(passed.groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("large")), "groups")
     group = F.when(F.col("large"), F.concat_ws("\1", "lang", "source")).otherwise(F.col("lang"))
     features = [F.expr(f).alias(n) for n, (f, _) in FEATURES.items()]
-    vectors = passed.join(sizes, ["lang", "source"]).select("row", "stats", group.alias("group"), "stats.*").select("row", "stats", "group", *features)
+    vectors = join_small(passed, sizes, ["lang", "source"], max_rows=SENT_GROUPS).select("row", "stats", group.alias("group"), "stats.*").select("row", "stats", "group", *features)
     distant = robust_distances(stored(vectors, "vectors"), list(FEATURES))
     good = distant.select("row", "stats", F.lit(False).alias("base_failed"), F.sqrt("distance").alias("distance"))
     bad = rows.where("base_failed").select("row", "stats", "base_failed", F.lit(None).cast("double").alias("distance"))
