@@ -6,7 +6,8 @@ piece's length, join them with the table, and group these edges.
 
 1. The ``COMMON_WORDS`` most frequent words are encoded once, and sent to all tasks.
 2. Documents are put together from them. Each document's other words go through the
-   lattice with it, so that neither memory nor shuffles grow with the corpus's vocabulary.
+   lattice right behind it, in the same task: nothing is shuffled, and memory doesn't grow
+   with the corpus's vocabulary.
 
 The models read here are byte-pair models. Their ids don't come from the path with the
 best sum of scores (Viterbi, for unigram models) but from merging neighbours, the best
@@ -187,8 +188,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     parts = texts.mapInArrow(looked_up, f"row long, id {id_name}, ids binary, others array<string>, at long, word string")
-    whole = [F.first(c, ignorenulls=True).alias(c) for c in ("id", "ids", "others")]
-    edges = with_edges(parts.repartition("row"), pieces).groupBy("row").agg(*whole, F.collect_list("edge").alias("edges"))
+    edges = with_edges(parts, pieces).select("row", "id", "ids", "others", "edge")
     paths = Paths(pieces)
 
     def filled(ids: bytes, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -203,11 +203,31 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_
             numbers = np.frombuffer(b"".join([*parts, ids[4 * at :]]), "<u4")
         return numbers.astype(np.int32)
 
-    @F.pandas_udf("array<int>")
-    def complete(ids: pd.Series, others: pd.Series, edges: pd.Series) -> pd.Series:
-        return pd.Series([filled(*x) for x in zip(ids, others, edges)], dtype=object)
+    def put_together(texts: list[tuple[dict, list[np.ndarray]]]) -> pa.RecordBatch:
+        own = [np.concatenate(edges) for _, edges in texts]
+        ids = [filled(text["ids"], text["others"], edges[edges >= 0]) for (text, _), edges in zip(texts, own)]
+        return pa.RecordBatch.from_arrays([pa.array([text["id"] for text, _ in texts], id_type), pa.array(ids, pa.list_(pa.int32()))], [id_col, "ids"])
 
-    return edges.select(F.col("id").alias(id_col), complete("ids", "others", "edges").alias("ids"))
+    def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ids of each text, from its row and its edges, which come right behind it."""
+        open_text: list[tuple[dict, list[np.ndarray]]] = []
+        for batch in batches:
+            rows, edges = batch.column("row").to_numpy(), batch.column("edge").fill_null(-1).to_numpy()
+            starts = np.flatnonzero(batch.column("others").is_valid().to_numpy(zero_copy_only=False))
+            parts, places = np.split(edges, starts), np.split(rows, starts)
+            texts = open_text + [(text, []) for text in batch.take(pa.array(starts)).to_pylist()]
+            for (text, own), part, place in zip(texts, parts if open_text else parts[1:], places if open_text else places[1:]):
+                if (place != text["row"]).any():
+                    raise RuntimeError("edges are apart from their text")
+                own.append(part)
+            open_text = texts[-1:]
+            if texts[:-1]:
+                yield put_together(texts[:-1])
+        if open_text:
+            yield put_together(open_text)
+
+    name = id_col.replace("`", "``")
+    return edges.mapInArrow(completed, f"`{name}` {id_name}, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
