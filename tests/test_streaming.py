@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import gaps as gap_ops
-from shoplens.sources.text import in_file_order, read_interval_files, read_interval_files_stream, read_interval_lines_stream
+from shoplens.sources.text import in_file_order, read_interval_files, read_interval_files_stream, read_interval_lines_stream, read_stamped_lines_stream, stamped_line
 from shoplens.sources.workspace import fresh_dir
 from shoplens.streaming import jobs
 from shoplens.streaming.summed import SummedTable
@@ -260,3 +260,32 @@ def test_summed_table_reads_one_snapshot_and_the_batches_since(spark):
         assert dict(map(tuple, table.read().collect())) == dict(expected)
     read = {f.split("summed-test")[1].split("/", 1)[1].rsplit("/", 1)[0] for f in table.read().inputFiles()}
     assert read <= {"snapshots/2", "added/2/batch_id=6", "added/2/batch_id=7"}
+
+
+def test_stamped_lines_keep_their_intervals_and_order(spark):
+    # Made-up searches of two arrival intervals in one file; one text has a line break in it.
+    texts = [search_line(7, "a", [str(i)]) for i in range(40)] + ["", "cut\nshort", "end\r"]
+    data = [(i, 1709510400 + i // 20 * 5, text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(data, "line_id long, at long, value string").withColumn("arrived_at", F.timestamp_seconds("at"))
+    base = fresh_dir(spark, "stamped-test")
+    lines.coalesce(1).sortWithinPartitions("line_id").select(stamped_line().alias("value")).write.text(f"{base}/source")
+    found = []
+
+    def keep(batch, batch_id):
+        found.extend(map(tuple, in_file_order(batch).orderBy("batch_start", "seq").select(F.unix_seconds("batch_start"), "value").collect()))
+
+    stream = read_stamped_lines_stream(spark, f"{base}/source")
+    stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{base}/checkpoint").trigger(**DRAIN).start().awaitTermination()
+    assert found == [(at, part.removesuffix("\r")) for _, at, text in data for part in text.split("\n")]
+
+
+def test_cart_products_are_held_back_by_bucket(spark):
+    # Many pairs share few calls, so that their number doesn't decide how long a batch takes.
+    base = fresh_dir(spark, "buckets-test")
+    add = lambda n: cart_line("add_to_car", str(n % 60), product_id=str(n))
+    build_replay(f"{base}/source", {1709510400: [add(n) for n in range(6000)], 1709510405: [add(n) for n in range(6000)]})
+    lines = read_interval_files_stream(spark, f"{base}/source", 1)
+    query = jobs.start_renewed_cart_job(lines, f"{base}/sink", f"{base}/checkpoint", DRAIN)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{base}/sink").count() == 6000
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= jobs.HELD_BUCKETS
