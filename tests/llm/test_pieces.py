@@ -22,3 +22,13 @@ def test_ids_and_texts(spark):
         found = decode_pieces(encode_pieces(frame(spark, data), pieces, common_words=common_words), pieces).collect()
         assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == want
     assert encode_pieces(frame(spark, []), pieces).count() == 0
+
+
+def test_words_end_where_no_piece_goes_on():
+    words = Pieces.read().word.findall("▁The▁▁end.\nStart▁")
+    assert words == ["▁The", "▁▁end", ".", "\n", "Start", "▁"]
+
+
+def test_texts_are_put_together_without_a_shuffle(spark):
+    encoded = encode_pieces(frame(spark, rows(21, 20)), Pieces.read(), common_words=20)
+    assert "Exchange hashpartitioning" not in encoded._jdf.queryExecution().executedPlan().toString()
