@@ -12,10 +12,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shoplens.llm import repeated_passages
 from shoplens.llm.components import components
 from shoplens.llm.cuckoo import CuckooFilter
 from shoplens.llm.line_index import LineIndex
-from shoplens.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages
+from shoplens.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages, repeated_spans
 from shoplens.llm.similar_fingerprints import fingerprint, fingerprint_links, keep_one_per_group, link_keys, near_duplicate_groups
 from tests.llm.texts import frame, rows
 
@@ -226,6 +227,27 @@ def test_repeated_passages(spark, length):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_a_copied_text_has_one_span(spark):
+    text = " ".join(f"word{i}" for i in range(2000))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "alone " + text[::-1])], "doc_id long, text string")
+    assert [[tuple(s) for s in r.spans] for r in repeated_spans(docs, 100).collect()] == [[(0, len(text))]] * 2
+
+
+def test_repeated_passages_by_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BROADCAST_ENTRIES", 0)
+    data = [r for r in rows(5, 80) if len(r[1] or "") < 9000]
+    found = remove_repeated_passages(frame(spark, data), 100).collect()
+    assert Counter((r.doc_id, r.passages.n_removed, r.passages.n_spans, bytes(r.passages.kept)) for r in found) == plain_passages(data, 100)
+
+
+def test_only_texts_with_marked_keys_are_shuffled(spark):
+    texts = spark.range(20000).select(F.xxhash64("id").alias("text_key"), F.xxhash64(F.lit(7), "id").alias("id_key"), "id")
+    found = repeated_passages._marked(texts, texts.where("id % 4 = 0"))
+    assert found.columns == [*texts.columns, "_listed"]
+    listed = {r.id for r in found.where("_listed").collect()}
+    assert listed >= set(range(0, 20000, 4)) and len(listed) < 5010
+
+
 def test_fingerprint_of_few_words():
     assert fingerprint("", 3) == fingerprint(" \n", 3) == 0
     assert fingerprint("One  two", 3) == xxhash.xxh64_intdigest("one two", 42)
